@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.plans import business, distance, loading, quality, temporal, zones
+from tripwise.plans import business, distance, loading, models, network, quality, temporal, zones
 from tripwise.session import new_output_dir
 from tripwise.sinks.csv import read_csv_report, write_csv_report
 from tripwise.sinks.store import land_monthly_files, store_coverage
@@ -382,3 +382,30 @@ def stream_ingest_trips(spark: SparkSession, root: str, store: str | None = None
 
 def stream_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return streams.quarantine_stream(spark, root, out or new_output_dir(spark, "stream-quarantine"))
+
+
+# --- networks and models ------------------------------------------------------
+
+def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    s = load_sources(spark, root)
+    return network.zone_flow_pagerank(trip_facts(s), s.zones)
+
+
+def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return network.zone_demand_clusters(_trips(spark, root))
+
+
+def service_choice_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.service_choice_model(_trips(spark, root))
+
+
+def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.fare_model(load_sources(spark, root).hvfhv)
+
+
+def trip_time_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.trip_time_model(load_sources(spark, root).hvfhv)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast(_trips(spark, root))
