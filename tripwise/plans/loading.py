@@ -112,3 +112,16 @@ __all__ = [
     "CANONICAL_COLUMNS", "canonical_trips", "load_years", "load_harmonized_green", "scan_merge_schema",
     "union_by_name_all", "union_positional_green", "preview_rows", "sample_rows",
 ]
+
+
+UNION_POSITIONAL_SQL = """
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,
+       DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, source_file
+FROM green_trips
+UNION ALL
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,
+       DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       CAST(ehail_fee AS DOUBLE), improvement_surcharge, total_amount, payment_type, trip_type, source_file
+FROM green_trips_legacy
+"""

@@ -190,3 +190,62 @@ def split_quarantine(sources: TripSources) -> tuple[DataFrame, DataFrame]:
         checked.select(*QUARANTINE_COLUMNS[:-1], (F.col("copies") - 1).alias("n")), "n"
     ).select(*QUARANTINE_COLUMNS[:-1], F.lit("repeat").alias("reason"))
     return accepted, first_copies.unionByName(repeats)
+
+
+# Distinct delivered rows per table with their copy counts, as trip facts.
+_DISTINCT_FACTS_SQL = r"""
+WITH g AS (SELECT *, COUNT(*) AS copies FROM green_trips GROUP BY ALL),
+l AS (SELECT *, COUNT(*) AS copies FROM green_trips_legacy GROUP BY ALL),
+h AS (SELECT *, COUNT(*) AS copies FROM hvfhv_trips GROUP BY ALL),
+d AS (
+    SELECT 'green' AS service, lpep_pickup_datetime AS pickup_ts, CAST(NULL AS TIMESTAMP) AS request_ts,
+           PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, trip_distance AS distance_mi,
+           source_file, lpep_dropoff_datetime AS dropoff_ts, copies FROM g
+    UNION ALL
+    SELECT 'green', lpep_pickup_datetime, NULL, PULocationID, DOLocationID, trip_distance, source_file,
+           lpep_dropoff_datetime, copies FROM l
+    UNION ALL
+    SELECT 'hvfhv', pickup_datetime, request_datetime, PULocationID, DOLocationID, trip_miles, source_file,
+           dropoff_datetime, copies FROM h
+),
+f AS (
+    SELECT *, TRY_CAST(regexp_extract(source_file, '(\d{4})-(\d{2})', 1) AS INTEGER) AS year,
+           TRY_CAST(regexp_extract(source_file, '(\d{4})-(\d{2})', 2) AS INTEGER) AS month,
+           NOT COALESCE(distance_mi * 1.60934::DOUBLE > 0 AND distance_mi * 1.60934::DOUBLE <= 500
+                        AND NOT isnan(distance_mi), FALSE) AS bad_distance,
+           dropoff_zone IS NULL OR dropoff_zone NOT IN (SELECT LocationID FROM taxi_zones) AS bad_zone,
+           NOT COALESCE(dropoff_ts > pickup_ts, FALSE) AS bad_duration
+    FROM d
+),
+checked AS (
+    SELECT *, bad_zone OR dropoff_zone IN (264, 265) AS unknown_zone,
+           NOT COALESCE(abs(year(pickup_ts) - year) <= 1, FALSE) AS bad_year,
+           NOT COALESCE(pickup_ts >= make_timestamp(year, month, 1, 0, 0, 0)
+                        AND pickup_ts < make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH, FALSE)
+               AS out_of_month
+    FROM f
+)
+"""
+
+DEDUPE_TRIPS_SQL = _DISTINCT_FACTS_SQL + """
+SELECT service, year, month, pickup_ts, request_ts, pickup_zone, dropoff_zone, distance_mi, source_file, copies
+FROM checked
+"""
+
+QUALITY_REPORT_BY_FILE_SQL = _DISTINCT_FACTS_SQL + """
+SELECT service, source_file, SUM(copies)::BIGINT AS rows, SUM(copies - 1)::BIGINT AS repeat_rows,
+       SUM(CASE WHEN bad_distance THEN copies ELSE 0 END)::BIGINT AS bad_distance,
+       SUM(CASE WHEN unknown_zone THEN copies ELSE 0 END)::BIGINT AS unknown_zone,
+       SUM(CASE WHEN bad_duration THEN copies ELSE 0 END)::BIGINT AS bad_duration,
+       SUM(CASE WHEN out_of_month THEN copies ELSE 0 END)::BIGINT AS out_of_month
+FROM checked GROUP BY service, source_file
+"""
+
+QUARANTINE_BAD_TRIPS_SQL = _DISTINCT_FACTS_SQL + """
+, r AS (SELECT *, CASE WHEN bad_distance THEN 'bad_distance' WHEN bad_zone THEN 'bad_zone'
+                       WHEN bad_duration OR bad_year THEN 'bad_time' END AS reason FROM checked)
+SELECT service, source_file, pickup_ts, dropoff_zone, distance_mi, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT service, source_file, pickup_ts, dropoff_zone, distance_mi, 'repeat'
+FROM (SELECT *, UNNEST(range(copies - 1)) AS i FROM r WHERE copies > 1)
+"""

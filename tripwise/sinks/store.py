@@ -47,7 +47,7 @@ def landed_files(spark: SparkSession, store: str) -> set[str]:
 
 
 def land_monthly_files(sources: TripSources, store: str, file_names: list[str] | None = None,
-                       batch_size: int = 24, max_batches: int | None = None) -> list[str]:
+                       batch_size: int = 64, max_batches: int | None = None) -> list[str]:
     """Land monthly files into ``store``; returns the file names landed now.
 
     Without ``file_names`` every distinct file of the manifest that is not yet

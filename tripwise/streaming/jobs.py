@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import hour_slot
-from tripwise.plans.quality import QUARANTINE_COLUMNS, quarantine_reason, with_rule_checks
+from tripwise.plans.quality import (
+    DEDUPE_TRIPS_SQL,
+    QUARANTINE_BAD_TRIPS_SQL,
+    QUARANTINE_COLUMNS,
+    quarantine_reason,
+    with_rule_checks,
+)
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, read_table, ZONES
-from tripwise.sources.trips import CANONICAL_COLUMNS, align_to, green_facts, hvfhv_facts
+from tripwise.sources.trips import CANONICAL_COLUMNS, TRIP_FACTS_SQL, align_to, green_facts, hvfhv_facts
 from tripwise.streaming.sources import file_month_ts, harmonized_green_stream, stream_sources, trip_fact_stream
 from tripwise.functions import file_month, file_year
 
@@ -152,3 +158,33 @@ def quarantine_stream(spark: SparkSession, root: str, out: str,
 
     _run(checked.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/quarantine").select(*QUARANTINE_COLUMNS)
+
+
+# Final results of the streaming jobs equal these batch queries (DuckDB).
+RUNNING_ZONE_COUNTS_SQL = TRIP_FACTS_SQL + """
+SELECT service, dropoff_zone, COUNT(*) AS trips FROM trips WHERE dropoff_zone IS NOT NULL GROUP BY ALL
+"""
+
+RUNNING_SLOT_COUNTS_SQL = TRIP_FACTS_SQL + """
+SELECT service, slot, COUNT(*) AS trips FROM trips GROUP BY ALL
+"""
+
+WINDOW_15MIN_COUNTS_SQL = TRIP_FACTS_SQL + """
+SELECT service, pickup_zone, time_bucket(INTERVAL 15 MINUTE, pickup_ts) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_ts) + INTERVAL 15 MINUTE AS window_end, COUNT(*) AS trips
+FROM trips WHERE pickup_ts IS NOT NULL AND pickup_zone IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_INGEST_SQL = TRIP_FACTS_SQL + """
+SELECT service, year, month, COUNT(*) AS rows FROM trips GROUP BY ALL
+"""
+
+STREAM_QUARANTINE_SQL = QUARANTINE_BAD_TRIPS_SQL.replace(
+    "SELECT *, COUNT(*) AS copies FROM green_trips GROUP BY ALL",
+    "SELECT *, 1 AS copies FROM green_trips").replace(
+    "SELECT *, COUNT(*) AS copies FROM green_trips_legacy GROUP BY ALL",
+    "SELECT *, 1 AS copies FROM green_trips_legacy").replace(
+    "SELECT *, COUNT(*) AS copies FROM hvfhv_trips GROUP BY ALL",
+    "SELECT *, 1 AS copies FROM hvfhv_trips")
+
+STREAM_DEDUPE_SQL = DEDUPE_TRIPS_SQL.replace(", copies\nFROM checked", "\nFROM checked")
