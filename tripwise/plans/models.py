@@ -19,7 +19,12 @@ from tripwise.plans.distance import clean_trips
 from tripwise.sources.trips import years
 
 CHOICE_FEATURES = ("pickup_hour", "weekend", "segment", "pickup_zone", "dropoff_zone")
-_SEGMENT_INDEX = F.when(F.col("segment") == "short", 0).when(F.col("segment") == "medium", 1).otherwise(2)
+
+
+def _segment_index():
+    return F.when(F.col("segment") == "short", 0).when(F.col("segment") == "medium", 1).otherwise(2)
+
+
 # Zone ids run from 1 to 265; one-hot vectors get one more slot for safety.
 _ZONE_SLOTS = 267
 
@@ -35,7 +40,7 @@ def _choice_rows(trips: DataFrame) -> DataFrame:
 def _choice_encoded(rows: DataFrame) -> DataFrame:
     zone = lambda c: F.when(F.col(c).between(0, _ZONE_SLOTS - 1), F.col(c)).otherwise(0).cast("double")
     return rows.select("*", F.col("pickup_hour").cast("double").alias("_h"),
-                       F.col("weekend").cast("double").alias("_w"), _SEGMENT_INDEX.cast("double").alias("_s"),
+                       F.col("weekend").cast("double").alias("_w"), _segment_index().cast("double").alias("_s"),
                        zone("pickup_zone").alias("_pz"), zone("dropoff_zone").alias("_dz"))
 
 
