@@ -237,19 +237,17 @@ def sampled_distance_histogram(trips_with_origin: DataFrame, fraction: float = 0
 def distribution_markers(trips: DataFrame, rank_error: float = 0.05,
                          first_year: int = 2019, last_year: int = 2022) -> DataFrame:
     """Reference lines per service: both segment thresholds, and the mean and
-    approximate median of all clean km."""
-    c = clean_trips(years(trips, first_year, last_year))
-    stats = c.groupBy("service").agg(
-        F.avg("km").alias("mean"),
-        F.percentile_approx("km", 0.5, accuracy_for(rank_error)).alias("median"))
+    approximate median of all clean km (one aggregate)."""
+    t = with_distance(years(trips, first_year, last_year))
+    ckm = F.when(F.col("clean"), F.col("km"))
+    stats = t.groupBy("service").agg(
+        F.avg(ckm).alias("mean"), F.percentile_approx(ckm, 0.5, accuracy_for(rank_error)).alias("median"))
     markers = F.explode(F.array(
         F.struct(F.lit("short_threshold").alias("marker"), F.lit(SHORT_BELOW_KM).alias("km")),
         F.struct(F.lit("long_threshold").alias("marker"), F.lit(LONG_ABOVE_KM).alias("km")),
         F.struct(F.lit("mean").alias("marker"), F.col("mean").alias("km")),
         F.struct(F.lit("median").alias("marker"), F.col("median").alias("km"))))
-    services = years(trips, first_year, last_year).select("service").distinct()
-    return (services.join(stats, "service", "left")
-            .select("service", markers.alias("m")).select("service", "m.marker", "m.km"))
+    return stats.select("service", markers.alias("m")).select("service", "m.marker", "m.km")
 
 
 def approx_median(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY,

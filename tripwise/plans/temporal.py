@@ -147,11 +147,15 @@ def monthly_counts(trips: DataFrame) -> DataFrame:
 
 def monthly_trend_yoy(trips: DataFrame) -> DataFrame:
     """Trips per service and reporting month with the change against the
-    same month one year earlier."""
+    same month one year earlier.
+
+    One aggregate; the previous year is read with ``lag`` over the few
+    aggregated rows of each (service, month), so the trips are scanned once.
+    """
     cur = monthly_counts(trips)
-    prev = cur.select("service", (F.col("year") + 1).alias("year"), "month",
-                      F.col("trips").alias("prev_year_trips"))
-    return (cur.join(prev, ["service", "year", "month"], "left")
+    w = Window.partitionBy("service", "month").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("trips").over(w))
+    return (cur.withColumn("prev_year_trips", prev)
             .withColumn("change_pct", F.try_divide(
                 (F.col("trips") - F.col("prev_year_trips")) * F.lit(100.0), F.col("prev_year_trips"))))
 
@@ -180,21 +184,33 @@ FROM trips GROUP BY year, month
 """
 
 
-def _lower_median(values: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Exact lower median per group: the least value v with at least half of
-    the group's values <= v.
+def level_profile(values: DataFrame, group_cols: list[str], value_col: str, valid: Column,
+                  scale: float = 1.0) -> DataFrame:
+    """Per group: rows, rows whose value is not valid, and the mean, exact
+    lower median and greatest valid value, each divided by ``scale``.
 
-    Meant for values with few distinct levels (whole seconds inside a bounded
-    window): the values are first counted per level, so a group never holds
-    more rows than it has levels.
+    Meant for values with few distinct levels (whole seconds inside a
+    bounded window): one aggregate counts rows per (group, level), with
+    invalid values on a NULL level and combined map-side, so every group
+    holds at most one row per level however many trips it has. The lower
+    median is the least level whose running count reaches half the valid
+    rows.
     """
-    levels = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    level = F.when(F.coalesce(valid, F.lit(False)), F.col(value_col))
+    levels = values.groupBy(*group_cols, level.alias("_lvl")).agg(F.count(F.lit(1)).alias("_n"))
     w_all = Window.partitionBy(*group_cols)
-    w_cum = w_all.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = levels.select(*group_cols, value_col, F.sum("_n").over(w_cum).alias("_cum"),
-                           F.sum("_n").over(w_all).alias("_tot"))
-    return ranked.where(F.col("_cum") * 2 >= F.col("_tot")).groupBy(*group_cols).agg(
-        F.min(value_col).alias("median"))
+    w_cum = w_all.orderBy(F.col("_lvl").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    is_valid = F.col("_lvl").isNotNull()
+    valid_n = F.sum(F.when(is_valid, F.col("_n"))).over(w_all)
+    ranked = levels.select(
+        *group_cols, "_lvl", "_n", F.sum(F.col("_n")).over(w_all).alias("_rows"), valid_n.alias("_valid"),
+        F.sum(F.when(is_valid, F.col("_n"))).over(w_cum).alias("_cum"))
+    return ranked.groupBy(*group_cols).agg(
+        F.first("_rows").alias("rows"),
+        (F.first("_rows") - F.coalesce(F.first("_valid"), F.lit(0))).alias("invalid"),
+        (F.sum(F.col("_lvl") * F.col("_n")) / F.sum(F.when(is_valid, F.col("_n"))) / scale).alias("mean"),
+        (F.min(F.when(is_valid & (F.col("_cum") * 2 >= F.col("_valid")), F.col("_lvl"))) / scale).alias("median"),
+        (F.max("_lvl") / scale).alias("max"))
 
 
 def request_wait_profile(hvfhv: DataFrame, max_wait_s: int = 7200) -> DataFrame:
@@ -202,15 +218,9 @@ def request_wait_profile(hvfhv: DataFrame, max_wait_s: int = 7200) -> DataFrame:
     rows without a valid wait, and mean and median valid wait in minutes."""
     t = hvfhv.select(hour_slot("request_datetime").alias("slot"),
                      seconds_between("request_datetime", "pickup_datetime").alias("wait_s"))
-    valid = F.col("wait_s").between(0, max_wait_s)
-    stats = t.groupBy("slot").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _count_if(~F.coalesce(valid, F.lit(False))).alias("invalid"),
-        (F.avg(F.when(valid, F.col("wait_s"))) / 60.0).alias("mean_wait_min"))
-    med = _lower_median(t.where(valid), ["slot"], "wait_s")
-    return (stats.join(med, stats["slot"].eqNullSafe(med["slot"]), "left")
-            .select(stats["slot"], "trips", "invalid", "mean_wait_min",
-                    (med["median"] / 60.0).alias("median_wait_min")))
+    p = level_profile(t, ["slot"], "wait_s", F.col("wait_s").between(0, max_wait_s), 60.0)
+    return p.select("slot", F.col("rows").alias("trips"), "invalid", F.col("mean").alias("mean_wait_min"),
+                    F.col("median").alias("median_wait_min"))
 
 
 REQUEST_WAIT_PROFILE_SQL = """
@@ -232,17 +242,10 @@ def trip_duration_profile(trips: DataFrame, max_s: int = 86_400) -> DataFrame:
     """Per service and file year: trips, rows with an implausible duration,
     and mean, median and greatest valid duration in minutes."""
     t = trips.select("service", "year", seconds_between("pickup_ts", "dropoff_ts").alias("dur"))
-    valid = (F.col("dur") > 0) & (F.col("dur") <= max_s)
-    stats = t.groupBy("service", "year").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _count_if(~F.coalesce(valid, F.lit(False))).alias("invalid"),
-        (F.avg(F.when(valid, F.col("dur"))) / 60.0).alias("mean_minutes"),
-        (F.max(F.when(valid, F.col("dur"))) / 60.0).alias("max_minutes"))
-    med = _lower_median(t.where(valid), ["service", "year"], "dur")
-    keys = (stats["service"] == med["service"]) & stats["year"].eqNullSafe(med["year"])
-    return (stats.join(med, keys, "left")
-            .select(stats["service"], stats["year"], "trips", "invalid", "mean_minutes",
-                    (med["median"] / 60.0).alias("median_minutes"), "max_minutes"))
+    p = level_profile(t, ["service", "year"], "dur", (F.col("dur") > 0) & (F.col("dur") <= max_s), 60.0)
+    return p.select("service", "year", F.col("rows").alias("trips"), "invalid",
+                    F.col("mean").alias("mean_minutes"), F.col("median").alias("median_minutes"),
+                    F.col("max").alias("max_minutes"))
 
 
 TRIP_DURATION_PROFILE_SQL = TRIP_FACTS_SQL + """
