@@ -138,3 +138,54 @@ def test_slot_label_null_time(spark):
     row = spark.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS t, TIMESTAMP_NTZ'2019-01-01 07:15:00' AS u").select(
         hour_slot("t").alias("a"), hour_slot("u").alias("b")).first()
     assert row.a is None and row.b == "07:00:00 - 07:59:59"
+
+
+def test_zone_keys_from_text_lists(spark):
+    from tripwise.functions import zone_key
+    df = spark.createDataFrame([(" 7 ",), ("1, 2",), ("",), (None,), ("3,3",)], "z string")
+    got = sorted(r.k for r in df.select(zone_key(df, "z").alias("k")).collect())
+    assert got == sorted(["7", "1", " 2", "", "3", "3"])
+    ints = spark.createDataFrame([(74,), (None,)], "z long")
+    assert [r.k for r in ints.select(zone_key(ints, "z").alias("k")).collect()] == ["74", None]
+
+
+def test_monthly_files_with_drifting_types(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tripwise.sources.files import read_monthly_files
+    # Made-up monthly files whose fee column changes type between months.
+    base = {"VendorID": pa.array([1, 2], pa.int64()), "mta_tax": pa.array([0.5, 0.5]),
+            "improvement_surcharge": pa.array([0.3, 0.3])}
+    variants = {"2019-01": pa.array([1.5, None], pa.float64()), "2019-02": pa.array([2, None], pa.int32()),
+                "2019-03": pa.array([3, None], pa.int64()), "2019-04": pa.array([None, None], pa.null())}
+    paths = []
+    for month, fee in variants.items():
+        cols = dict(base, ehail_fee=fee)
+        if month == "2019-03":
+            cols = {"VendorID": cols["VendorID"], "improvement_surcharge": cols["improvement_surcharge"],
+                    "mta_tax": cols["mta_tax"], "ehail_fee": fee}
+        path = str(tmp_path / f"green_tripdata_{month}.parquet")
+        pq.write_table(pa.table(cols), path)
+        paths.append(path)
+    df = read_monthly_files(spark, paths)
+    assert dict(df.dtypes)["ehail_fee"] == "double"
+    rows = df.collect()
+    assert len(rows) == 8
+    assert sorted(r.ehail_fee for r in rows if r.ehail_fee is not None) == [1.5, 2.0, 3.0]
+    assert {r.mta_tax for r in rows} == {0.5} and {r.improvement_surcharge for r in rows} == {0.3}
+
+
+def test_store_facts_equal_raw_facts(spark, sf0001, tmp_path):
+    from tripwise.plans import distance, temporal
+    from tripwise.sinks.store import land_monthly_files, read_service_year, store_trip_facts
+    sources = load_sources(spark, sf0001)
+    store = str(tmp_path / "store")
+    land_monthly_files(sources, store)
+    from_store = store_trip_facts(spark, store)
+    raw = trip_facts(sources)
+    landed = raw.join(sources.files.select(F.col("file_name").alias("source_file")).distinct(), "source_file",
+                      "left_semi")
+    for plan in (temporal.hourly_demand, distance.null_counts, distance.segment_shares):
+        assert sorted(plan(from_store).collect()) == sorted(plan(landed).collect())
+    assert read_service_year(spark, store, "green", 2019).count() == landed.where(
+        "service = 'green' AND year = 2019").count()

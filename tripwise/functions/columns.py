@@ -118,3 +118,18 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def share(part: Column | str, whole: Column | str) -> Column:
     """100 x part / whole, NULL when whole is 0 or NULL (ANSI-safe)."""
     return F.try_divide(_col(part) * F.lit(100.0), _col(whole))
+
+
+def zone_key(df, name: str) -> Column:
+    """Zone ids of column ``name`` as text keys for counting.
+
+    An integer zone id becomes its decimal string. A text column may carry a
+    comma-separated list of ids: it is trimmed, split on commas (items keep
+    their own spaces) and exploded to one key per item. NULL gives no key, so
+    NULL zones are never counted. Use in a ``select``.
+    """
+    from pyspark.sql.types import IntegralType
+
+    if isinstance(df.schema[name].dataType, IntegralType):
+        return F.col(name).cast("string")
+    return F.explode(F.split(F.trim(F.col(name).cast("string")), ","))

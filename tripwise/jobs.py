@@ -9,6 +9,7 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,9 +251,16 @@ def quarantine_bad_trips(spark: SparkSession, root: str, out: str | None = None)
     """Write accepted trips (per source table) and the quarantine with
     reasons under ``out``; return the quarantine as written."""
     out = out or new_output_dir(spark, "quarantine")
-    accepted, quarantine = quality.split_quarantine(load_sources(spark, root))
-    accepted.write.mode("errorifexists").partitionBy("table").parquet(f"{out}/accepted")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    sources = load_sources(spark, root)
+    # Both outputs come from the same distinct rows; keep them for the two
+    # writes instead of repeating the full-row aggregation.
+    checked = quality.checked_rows(sources).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, quarantine = quality.split_quarantine(sources, checked)
+        accepted.write.mode("errorifexists").partitionBy("table").parquet(f"{out}/accepted")
+        quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 

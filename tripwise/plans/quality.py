@@ -169,7 +169,14 @@ def quarantine_reason() -> Column:
             .when(F.col("bad_duration") | F.col("bad_year"), "bad_time"))
 
 
-def split_quarantine(sources: TripSources) -> tuple[DataFrame, DataFrame]:
+def checked_rows(sources: TripSources) -> DataFrame:
+    """Distinct delivered rows with copies, all source columns, every check
+    and the first rule broken (``reason``, NULL when the row passes)."""
+    checked = with_rule_checks(distinct_facts(sources, keep_source_columns=True), sources.zones)
+    return checked.withColumn("reason", quarantine_reason())
+
+
+def split_quarantine(sources: TripSources, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split every delivered trip row into accepted rows and quarantined rows.
 
     Rules, in order: 'repeat' (a copy beyond the first of an exact repeated
@@ -178,13 +185,12 @@ def split_quarantine(sources: TripSources) -> tuple[DataFrame, DataFrame]:
     ``(accepted, quarantine)``: accepted rows keep all their source columns
     and the ``table`` they came from; quarantined rows carry
     ``QUARANTINE_COLUMNS``. Every input row lands in exactly one of them.
+    Pass ``checked`` (from ``checked_rows``, e.g. persisted) to share it.
     """
-    checked = with_rule_checks(distinct_facts(sources, keep_source_columns=True), sources.zones)
-    checked = checked.withColumn("reason", quarantine_reason())
-    accepted = checked.where(F.col("reason").isNull())
+    checked = checked if checked is not None else checked_rows(sources)
     green_cols = source_columns(sources.green)
     source_cols = green_cols + [c for c in source_columns(sources.hvfhv) if c not in green_cols]
-    accepted = accepted.select("table", "service", "year", "month", *source_cols)
+    accepted = checked.where(F.col("reason").isNull()).select("table", "service", "year", "month", *source_cols)
     first_copies = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     repeats = expand_counts(
         checked.select(*QUARANTINE_COLUMNS[:-1], (F.col("copies") - 1).alias("n")), "n"

@@ -91,3 +91,30 @@ def store_coverage(spark: SparkSession, store: str, files: DataFrame) -> DataFra
     manifest = files.select("file_name", "service", "year", "month").distinct()
     return (manifest.join(stored, manifest["file_name"] == stored["source_file"], "left")
             .select("file_name", "service", "year", "month", F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
+def read_service_year(spark: SparkSession, store: str, service: str, year: int) -> DataFrame:
+    """All landed rows of one service and year; only that year's partitions
+    of that service are listed and read."""
+    return read_store(spark, store).where((F.col("service") == service) & (F.col("year") == year))
+
+
+def store_trip_facts(spark: SparkSession, store: str) -> DataFrame:
+    """Trip facts (as ``trip_facts``) read from the landed store.
+
+    ``service``, ``year`` and ``month`` are partition columns here, so the
+    analyses' year and service filters prune whole partitions instead of
+    being evaluated on every row.
+    """
+    s = read_store(spark, store)
+    green = F.col("service") == "green"
+    pickup = F.when(green, F.col("lpep_pickup_datetime")).otherwise(F.col("pickup_datetime"))
+    return s.select(
+        "service", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        pickup.alias("pickup_ts"), F.when(~green, F.col("request_datetime")).alias("request_ts"),
+        F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone"),
+        F.when(green, F.col("trip_distance")).otherwise(F.col("trip_miles")).alias("distance_mi"),
+        "source_file",
+        F.when(green, F.col("lpep_dropoff_datetime")).otherwise(F.col("dropoff_datetime")).alias("dropoff_ts"),
+        F.when(green, F.col("lpep_pickup_datetime")).otherwise(F.col("request_datetime")).alias("slot_ts"),
+        F.when(green, F.col("fare_amount")).otherwise(F.col("base_passenger_fare")).alias("fare"))
