@@ -6,7 +6,7 @@ import pytest
 
 from tripwise import jobs
 from tripwise.plans import loading, quality
-from tripwise.sinks import reference_sql
+from tripwise.sinks import sql as sink_sql
 from tripwise.streaming import jobs as streams
 
 from conftest import duck, rows_of, sql_rows
@@ -15,9 +15,9 @@ CASES = {
     "dedupe_trips": (jobs.dedupe_trips, quality.DEDUPE_TRIPS_SQL),
     "quality_report_by_file": (jobs.quality_report_by_file, quality.QUALITY_REPORT_BY_FILE_SQL),
     "union_positional": (jobs.union_positional, loading.UNION_POSITIONAL_SQL),
-    "sink_csv_plain": (jobs.sink_csv_plain, reference_sql.BUSIEST_GREEN_ZONES_2019_SQL),
-    "sink_csv_overwrite": (jobs.sink_csv_overwrite, reference_sql.HVFHV_HOURLY_2023_SQL),
-    "ingest_monthly_files": (jobs.ingest_monthly_files, reference_sql.LANDED_ROWS_PER_FILE_SQL),
+    "sink_csv_plain": (jobs.sink_csv_plain, sink_sql.BUSIEST_GREEN_ZONES_2019_SQL),
+    "sink_csv_overwrite": (jobs.sink_csv_overwrite, sink_sql.HVFHV_HOURLY_2023_SQL),
+    "ingest_monthly_files": (jobs.ingest_monthly_files, sink_sql.LANDED_ROWS_PER_FILE_SQL),
     "quarantine_bad_trips": (jobs.quarantine_bad_trips, quality.QUARANTINE_BAD_TRIPS_SQL),
     "scan_json": (jobs.scan_json, loading.CANONICAL_TRIPS_SQL),
     "stream_zone_counts": (jobs.stream_zone_counts, streams.RUNNING_ZONE_COUNTS_SQL),

@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB) for what the writing jobs return after a write."""
+"""SQL (DuckDB) for what the writing jobs return after a write; tests
+compare the jobs with it."""
 
 from tripwise.plans.temporal import HOURLY_DEMAND_SQL
 from tripwise.plans.zones import TOP_DROPOFF_ZONES_SQL

@@ -142,7 +142,7 @@ def years(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> Da
 
 
 # The same trip facts in DuckDB SQL, used as the first common table expression
-# of the reference queries that tests compare the Spark plans with.
+# of the SQL versions of the queries that tests compare the Spark plans with.
 TRIP_FACTS_SQL = r"""
 WITH green_all AS (
     SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
