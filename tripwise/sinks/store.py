@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tripwise.functions import file_month, file_year
-from tripwise.operators.lookup import bounded_broadcast
 from tripwise.plans.loading import union_by_name_all
 from tripwise.sources.tables import TripSources
 
@@ -70,8 +69,9 @@ def land_monthly_files(sources: TripSources, store: str, file_names: list[str] |
         if max_batches is not None and i // batch_size >= max_batches:
             break
         batch = todo[i:i + batch_size]
-        names = bounded_broadcast(spark.createDataFrame([(n,) for n in batch], "file_name string"))
-        part = rows.join(names, rows["source_file"] == names["file_name"], "left_semi")
+        # A literal IN list (at most ``batch_size`` names) reaches the Parquet
+        # scan, where row-group statistics on source_file skip other months.
+        part = rows.where(F.col("source_file").isin(batch))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS).parquet(store))
         spark.createDataFrame([(n,) for n in batch], "file_name string").write.mode("append").parquet(
