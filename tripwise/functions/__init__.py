@@ -19,6 +19,7 @@ from tripwise.functions.columns import (
     seconds_between,
     segment,
     share,
+    slot_label,
     strip,
     weekend_flag,
     zone_key,
@@ -27,6 +28,6 @@ from tripwise.functions.columns import (
 __all__ = [
     "KM_PER_MILE", "LONG_ABOVE_KM", "MAX_KM", "MIN_KM", "SEGMENTS", "SHORT_BELOW_KM",
     "day_type", "file_month", "file_year", "flag_is", "hour_slot", "is_clean_km", "km",
-    "month_start", "normalize_code", "seconds_between", "segment", "share", "strip",
+    "month_start", "normalize_code", "seconds_between", "segment", "share", "slot_label", "strip",
     "weekend_flag", "zone_key",
 ]

@@ -65,25 +65,39 @@ def day_type(ts: Column | str) -> Column:
     return F.when(flag == 1, "weekend").when(flag == 0, "weekday")
 
 
+def slot_label(hour: Column | str) -> Column:
+    """Label 'HH:00:00 - HH:59:59' for an hour 0-23; NULL stays NULL.
+
+    Cheaper after an aggregate by hour than per row: group by ``hour(ts)``
+    first, then label the few groups.
+    """
+    h = _col(hour)
+    return F.when(h.isNotNull(), F.format_string("%02d:00:00 - %02d:59:59", h, h))
+
+
 def hour_slot(ts: Column | str) -> Column:
     """Label 'HH:00:00 - HH:59:59' from the stored wall-clock hour.
 
     ``hour`` reads a ``timestamp_ntz`` as stored, so a time in a
     spring-forward gap keeps its hour; NULL times give a NULL label.
     """
-    t = _col(ts)
-    h = F.hour(t)
-    return F.when(t.isNotNull(), F.format_string("%02d:00:00 - %02d:59:59", h, h))
+    return slot_label(F.hour(_col(ts)))
+
+
+def _file_year_month(source_file: Column | str) -> Column:
+    # One match gives 'YYYY-MM'; year and month are cut from it, so a
+    # projection that needs both evaluates the pattern once.
+    return F.regexp_extract(_col(source_file), FILE_MONTH_PATTERN, 0)
 
 
 def file_year(source_file: Column | str) -> Column:
     """Reporting year from a monthly file name; NULL when the name has none."""
-    return F.regexp_extract(_col(source_file), FILE_MONTH_PATTERN, 1).try_cast("int")
+    return F.substring(_file_year_month(source_file), 1, 4).try_cast("int")
 
 
 def file_month(source_file: Column | str) -> Column:
     """Reporting month from a monthly file name; NULL when the name has none."""
-    return F.regexp_extract(_col(source_file), FILE_MONTH_PATTERN, 2).try_cast("int")
+    return F.substring(_file_year_month(source_file), 6, 2).try_cast("int")
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.functions import day_type, hour_slot, seconds_between, share, weekend_flag
+from tripwise.functions import day_type, seconds_between, share, slot_label, weekend_flag
 from tripwise.operators.shares import with_share
 from tripwise.plans.distance import clean_trips
 from tripwise.sources.trips import TRIP_FACTS_SQL, years
@@ -25,8 +25,8 @@ def _count_if(cond: Column) -> Column:
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips per service, file year and hour-of-day slot (NULL slot for a
     NULL slot time), ordered by service, year and slot."""
-    return (trips.groupBy("service", "year", hour_slot("slot_ts").alias("slot"))
-            .agg(F.count(F.lit(1)).alias("trips"))
+    counts = trips.groupBy("service", "year", F.hour("slot_ts").alias("_h")).agg(F.count(F.lit(1)).alias("trips"))
+    return (counts.select("service", "year", slot_label("_h").alias("slot"), "trips")
             .orderBy("service", "year", F.col("slot").asc_nulls_first()))
 
 
@@ -38,9 +38,9 @@ SELECT service, year, slot, COUNT(*) AS trips FROM trips GROUP BY service, year,
 def hourly_preference(trips: DataFrame) -> DataFrame:
     """Per slot: both services' trips, their share of the service's trips and
     the service with more trips in the slot ('tie' when equal)."""
-    per = trips.groupBy(hour_slot("slot_ts").alias("slot")).agg(
+    per = trips.groupBy(F.hour("slot_ts").alias("_h")).agg(
         _count_if(F.col("service") == "green").alias("green_trips"),
-        _count_if(F.col("service") == "hvfhv").alias("hvfhv_trips"))
+        _count_if(F.col("service") == "hvfhv").alias("hvfhv_trips")).withColumn("slot", slot_label("_h"))
     everything = Window.partitionBy()
     g, h = F.col("green_trips"), F.col("hvfhv_trips")
     return per.select(
@@ -216,10 +216,10 @@ def level_profile(values: DataFrame, group_cols: list[str], value_col: str, vali
 def request_wait_profile(hvfhv: DataFrame, max_wait_s: int = 7200) -> DataFrame:
     """Ride-hail wait from request to pick-up per request hour slot: trips,
     rows without a valid wait, and mean and median valid wait in minutes."""
-    t = hvfhv.select(hour_slot("request_datetime").alias("slot"),
+    t = hvfhv.select(F.hour("request_datetime").alias("_h"),
                      seconds_between("request_datetime", "pickup_datetime").alias("wait_s"))
-    p = level_profile(t, ["slot"], "wait_s", F.col("wait_s").between(0, max_wait_s), 60.0)
-    return p.select("slot", F.col("rows").alias("trips"), "invalid", F.col("mean").alias("mean_wait_min"),
+    p = level_profile(t, ["_h"], "wait_s", F.col("wait_s").between(0, max_wait_s), 60.0)
+    return p.select(slot_label("_h").alias("slot"), F.col("rows").alias("trips"), "invalid", F.col("mean").alias("mean_wait_min"),
                     F.col("median").alias("median_wait_min"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions import hour_slot
+from tripwise.functions import slot_label
 from tripwise.plans.quality import (
     DEDUPE_TRIPS_SQL,
     QUARANTINE_BAD_TRIPS_SQL,
@@ -66,7 +66,8 @@ def running_slot_counts(spark: SparkSession, root: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hour-of-day slot demand per service (NULL slot included)."""
     facts = trip_fact_stream(spark, root, max_files_per_trigger)
-    counts = facts.groupBy("service", hour_slot("slot_ts").alias("slot")).agg(F.count(F.lit(1)).alias("trips"))
+    counts = (facts.groupBy("service", F.hour("slot_ts").alias("_h")).agg(F.count(F.lit(1)).alias("trips"))
+              .select("service", slot_label("_h").alias("slot"), "trips"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/result")),
          f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/result")
