@@ -417,3 +417,7 @@ def trip_time_model(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.demand_forecast(_trips(spark, root))
+
+
+def zone_distance_gap(spark: SparkSession, root: str) -> DataFrame:
+    return zones.zone_distance_gap(_trips(spark, root))
