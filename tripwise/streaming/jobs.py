@@ -23,10 +23,23 @@ from tripwise.plans.quality import (
 )
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, read_table, ZONES
 from tripwise.sources.trips import CANONICAL_COLUMNS, TRIP_FACTS_SQL, align_to, green_facts, hvfhv_facts
-from tripwise.streaming.sources import file_month_ts, harmonized_green_stream, stream_sources, trip_fact_stream
+from tripwise.streaming.sources import (
+    file_month_ts,
+    harmonized_green_stream,
+    path_exists,
+    stream_sources,
+    trip_fact_stream,
+)
 from tripwise.functions import file_month, file_year
 
 
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a stream wrote to ``path``; empty when no batch has written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -59,7 +72,7 @@ def running_zone_counts(spark: SparkSession, root: str, out: str,
               .agg(F.count(F.lit(1)).alias("trips")))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/result")),
          f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return _read_output(spark, f"{out}/result", counts.schema)
 
 
 def running_slot_counts(spark: SparkSession, root: str, out: str,
@@ -70,7 +83,7 @@ def running_slot_counts(spark: SparkSession, root: str, out: str,
               .select("service", slot_label("_h").alias("slot"), "trips"))
     _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/result")),
          f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return _read_output(spark, f"{out}/result", counts.schema)
 
 
 def window_15min_counts(spark: SparkSession, root: str, out: str,
@@ -90,7 +103,8 @@ def window_15min_counts(spark: SparkSession, root: str, out: str,
                              F.col("w.end").alias("window_end"), "trips")
     _run(partial.writeStream.outputMode("update").foreachBatch(_by_batch_id(f"{out}/partials")),
          f"{out}/_checkpoint")
-    return (spark.read.parquet(f"{out}/partials")
+    schema = partial.schema.add("batch_id", "long")
+    return (_read_output(spark, f"{out}/partials", schema)
             .groupBy("service", "pickup_zone", "window_start", "window_end")
             .agg(F.sum("trips").cast("bigint").alias("trips")))
 
@@ -118,7 +132,7 @@ def dedupe_stream(spark: SparkSession, root: str, out: str, max_files_per_trigge
     rows = keyed[0].unionByName(keyed[1]).unionByName(keyed[2])
     _run(rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
          f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+    return _read_output(spark, f"{out}/rows", rows.schema)
 
 
 def ingest_stream(spark: SparkSession, root: str, store: str,
@@ -158,7 +172,8 @@ def quarantine_stream(spark: SparkSession, root: str, out: str,
             batch.unpersist()
 
     _run(checked.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/quarantine").select(*QUARANTINE_COLUMNS)
+    schema = checked.select(*QUARANTINE_COLUMNS).schema.add("batch_id", "long")
+    return _read_output(spark, f"{out}/quarantine", schema).select(*QUARANTINE_COLUMNS)
 
 
 # Final results of the streaming jobs equal these batch queries (DuckDB).
