@@ -15,7 +15,6 @@ from tripwise.sinks.store import land_monthly_files, read_store, store_coverage
 from tripwise.sources.tables import load_sources
 from tripwise.streaming import jobs as streams
 
-from conftest import data_dir
 
 
 def _listing(path):

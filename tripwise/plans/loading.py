@@ -7,8 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators.sampling import bernoulli_sample
-from tripwise.sources.tables import GREEN, GREEN_LEGACY, ORIGIN_FILE, ORIGIN_ROW, TripSources, source_columns, table_path
-from tripwise.sources.trips import CANONICAL_COLUMNS, TRIP_FACTS_SQL, canonical, harmonize_green, union_by_name, union_positional, years
+from tripwise.sources.tables import (
+    GREEN,
+    GREEN_LEGACY,
+    ORIGIN_FILE,
+    ORIGIN_ROW,
+    TripSources,
+    source_columns,
+    table_path,
+)
+from tripwise.sources.trips import (
+    TRIP_FACTS_SQL,
+    canonical,
+    harmonize_green,
+    union_by_name,
+    union_positional,
+    years,
+)
 
 
 def canonical_trips(trips: DataFrame) -> DataFrame:
@@ -108,11 +123,6 @@ def sample_rows(trips_with_origin: DataFrame, fraction: float = 0.08, seed: int
     return canonical(bernoulli_sample(trips_with_origin, fraction, seed, [ORIGIN_FILE, ORIGIN_ROW]))
 
 
-__all__ = [
-    "CANONICAL_COLUMNS", "canonical_trips", "load_years", "load_harmonized_green", "scan_merge_schema",
-    "union_by_name_all", "union_positional_green", "preview_rows", "sample_rows",
-]
-
 
 UNION_POSITIONAL_SQL = """
 SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,

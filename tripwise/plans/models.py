@@ -11,10 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions import km, seconds_between, weekend_flag
+from tripwise.functions import file_month, file_year, km, weekend_flag
 from tripwise.plans.distance import clean_trips
 from tripwise.sources.trips import years
 
@@ -91,7 +91,6 @@ def choice_log_loss(trips: DataFrame, predictions: DataFrame, train_years: tuple
 
 
 def _hvfhv_model_rows(hvfhv: DataFrame) -> DataFrame:
-    from tripwise.functions import file_month, file_year
     miles = F.col("trip_miles")
     return hvfhv.select(
         file_year("source_file").alias("year"), file_month("source_file").alias("month"),
@@ -180,7 +179,3 @@ def demand_forecast(trips: DataFrame, train_last_year: int = 2022, history_month
     keys = ["service", "zone", "year", "month", "hour"]
     return (forecast.join(actual, keys, "left")
             .select(*keys, "forecast_trips", F.coalesce("actual_trips", F.lit(0.0)).alias("actual_trips")))
-
-
-__all__ = ["service_choice_model", "choice_log_loss", "fare_model", "trip_time_model", "demand_forecast",
-           "seconds_between", "Window"]

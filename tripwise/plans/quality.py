@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions import is_clean_km, km, month_start, seconds_between
+from tripwise.functions import is_clean_km, km, month_start
 from tripwise.operators.duplicates import count_copies, expand_counts
 from tripwise.operators.lookup import bounded_broadcast
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, TRIP_TABLES, TripSources, source_columns

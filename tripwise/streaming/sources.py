@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwise.functions import file_month, file_year, month_start
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, table_path
@@ -63,5 +62,3 @@ def file_month_ts(source_file: str = "source_file"):
     """First instant of a row's reporting month, usable as an event time."""
     return month_start(file_year(source_file), file_month(source_file)).cast("timestamp")
 
-
-__all__ = ["stream_table", "stream_sources", "harmonized_green_stream", "trip_fact_stream", "file_month_ts", "F"]
