@@ -119,3 +119,20 @@ def quarantine_accepted_rows(spark, root) -> int:
     from tripwise.plans.quality import checked_rows
     checked = checked_rows(load_sources(spark, root))
     return checked.where(F.col("reason").isNull()).count()
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from conftest import rows_of
+    queries = (jobs.top_dropoff_zones_table, jobs.hourly_demand_table, jobs.distance_histogram,
+               jobs.quality_report_by_file, jobs.dedupe_trips, jobs.segment_shares)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        first = [rows_of(q(spark, sf001)) for q in queries]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        second = [rows_of(q(spark, sf001)) for q in queries]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert first == second
