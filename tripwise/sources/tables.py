@@ -1,14 +1,14 @@
 """Reading the raw trip tables and their lookups.
 
 A data folder holds one Parquet dataset per table, ``<root>/<name>.parquet``
-(a single file or a folder of part files). Nothing here triggers a Spark job:
-every reader returns a lazy DataFrame so Catalyst can prune columns and push
-filters into the scan.
+(a single file or a folder of part files). Opening a table reads only its
+footer for the schema; every reader returns a lazy DataFrame so Catalyst can
+prune columns and push filters into the scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,27 +56,46 @@ def source_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ORIGIN_COLUMNS]
 
 
-@dataclass(frozen=True)
 class TripSources:
-    """The three trip tables and the three lookups of one data folder."""
+    """The three trip tables and the three lookups of one data folder.
 
-    green: DataFrame
-    green_legacy: DataFrame
-    hvfhv: DataFrame
-    zones: DataFrame
-    bases: DataFrame
-    files: DataFrame
+    Tables are opened on first use, so a query that never touches a lookup
+    does not pay for reading its footer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, with_origin: bool = False):
+        self._spark, self._root, self._with_origin = spark, root, with_origin
+
+    def _trip(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._root, name, with_origin=self._with_origin)
+
+    @cached_property
+    def green(self) -> DataFrame:
+        return self._trip(GREEN)
+
+    @cached_property
+    def green_legacy(self) -> DataFrame:
+        return self._trip(GREEN_LEGACY)
+
+    @cached_property
+    def hvfhv(self) -> DataFrame:
+        return self._trip(HVFHV)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return read_table(self._spark, self._root, ZONES)
+
+    @cached_property
+    def bases(self) -> DataFrame:
+        return read_table(self._spark, self._root, BASES)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return read_table(self._spark, self._root, FILES)
 
     def trip_table(self, name: str) -> DataFrame:
         return {GREEN: self.green, GREEN_LEGACY: self.green_legacy, HVFHV: self.hvfhv}[name]
 
 
 def load_sources(spark: SparkSession, root: str, *, with_origin: bool = False) -> TripSources:
-    return TripSources(
-        green=read_table(spark, root, GREEN, with_origin=with_origin),
-        green_legacy=read_table(spark, root, GREEN_LEGACY, with_origin=with_origin),
-        hvfhv=read_table(spark, root, HVFHV, with_origin=with_origin),
-        zones=read_table(spark, root, ZONES),
-        bases=read_table(spark, root, BASES),
-        files=read_table(spark, root, FILES),
-    )
+    return TripSources(spark, root, with_origin=with_origin)

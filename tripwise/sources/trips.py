@@ -137,8 +137,12 @@ def canonical(trips: DataFrame) -> DataFrame:
 
 
 def years(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> DataFrame:
-    """Rows whose file year lies in [first_year, last_year]."""
-    return trips.where(F.col("year").between(first_year, last_year))
+    """Rows whose file year lies in [first_year, last_year].
+
+    Written as an IN list so the year, parsed from the file name, is
+    evaluated once per row (a range test would parse it twice).
+    """
+    return trips.where(F.col("year").isin(list(range(first_year, last_year + 1))))
 
 
 # The same trip facts in DuckDB SQL, used as the first common table expression
