@@ -17,6 +17,22 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tripwise import jobs
+from tripwise.plans import business, distance, loading, models, network, quality, temporal, zones
+from tripwise.streaming import jobs as streams
+
+_PLAN_MODULES = (distance, temporal, zones, business, quality, loading, network, models, streams)
+
+
+def describe(name: str, fn) -> str:
+    """First line of the job's docstring, or of the analysis it runs."""
+    doc = inspect.getdoc(fn)
+    if not doc:
+        base = name.removesuffix("_table")
+        for module in _PLAN_MODULES:
+            if hasattr(module, base):
+                doc = inspect.getdoc(getattr(module, base))
+                break
+    return " ".join((doc or "").split("\n\n")[0].split())
 
 
 def available_jobs() -> dict:
@@ -38,8 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     found = available_jobs()
     if args.cmd == "list":
         for name, fn in sorted(found.items()):
-            doc = (inspect.getdoc(fn) or "").split("\n")[0]
-            print(f"{name:32s} {doc}")
+            print(f"{name:28s} {describe(name, fn)}")
         return
     spark = SparkSession.builder.appName(f"tripwise-{args.job}").getOrCreate()
     df = found[args.job](spark, args.data)

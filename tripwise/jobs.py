@@ -369,26 +369,32 @@ def ingest_monthly_files(spark: SparkSession, root: str, store: str | None = Non
 # --- streams ----------------------------------------------------------------
 
 def stream_zone_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running trips per service and drop-off zone over the arriving trip stream."""
     return streams.running_zone_counts(spark, root, out or new_output_dir(spark, "stream-zone-counts"))
 
 
 def stream_hourly_slot_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running hour-of-day slot demand per service over the arriving trip stream."""
     return streams.running_slot_counts(spark, root, out or new_output_dir(spark, "stream-slot-counts"))
 
 
 def stream_window_15min(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trips per service, pick-up zone and 15-minute pick-up window over the stream; late rows still count."""
     return streams.window_15min_counts(spark, root, out or new_output_dir(spark, "stream-window-15min"))
 
 
 def stream_dedupe_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Arriving trip rows with repeated deliveries of identical rows dropped, in canonical columns."""
     return streams.dedupe_stream(spark, root, out or new_output_dir(spark, "stream-dedupe"))
 
 
 def stream_ingest_trips(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append arriving trip rows to the partitioned store; returns stored rows per service and month."""
     return streams.ingest_stream(spark, root, store or new_output_dir(spark, "stream-store"))
 
 
 def stream_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate arriving rows; failing ones go to a quarantine with the first rule they break."""
     return streams.quarantine_stream(spark, root, out or new_output_dir(spark, "stream-quarantine"))
 
 
