@@ -78,9 +78,9 @@ def choice_log_loss(trips: DataFrame, predictions: DataFrame, train_years: tuple
     """Mean log loss of ``predictions`` on the test year's trips next to that
     of always predicting the training years' ride-hail share."""
     rows = _choice_rows(trips)
-    prior = years(rows, *train_years).agg(F.avg("label").alias("prior"))
+    prior = years(rows, *train_years).agg(F.avg("label")).first()[0]
     test = years(rows, test_year, test_year)
-    scored = test.join(predictions, list(CHOICE_FEATURES), "left").crossJoin(F.broadcast(prior))
+    scored = test.join(predictions, list(CHOICE_FEATURES), "left").withColumn("prior", F.lit(prior))
 
     def loss(p):
         p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
