@@ -107,3 +107,20 @@ def test_top_k_per_group_is_total_order(spark):
     df = spark.createDataFrame([("a", 3, "x"), ("a", 3, "w"), ("a", 1, "z"), ("b", 1, "q")], "g string, n int, z string")
     got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("z")], 2).orderBy("g", "rank").collect()
     assert [(r.g, r.z, r.rank) for r in got] == [("a", "w", 1), ("a", "x", 2), ("b", "q", 1)]
+
+
+def test_hot_repeated_row_is_expanded_by_many_tasks(spark):
+    copies = spark.createDataFrame([("hot", 200_000), ("cold", 3)], "k string, n long")
+    out = expand_counts(copies, "n", chunk_rows=10_000)
+    per_task = {r.p: r.c for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("c")).collect()}
+    assert sum(per_task.values()) == 200_003
+    assert len(per_task) > 1 and max(per_task.values()) < 200_000
+
+
+def test_hot_key_counts_combine_before_the_shuffle(spark):
+    # A third of the rows share one key.
+    df = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"))
+    agg = count_copies(df.repartition(12), ["k"])
+    plan = agg._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") >= 2
+    assert dict((r.k, r.copies) for r in agg.where("k = -1").collect()) == {-1: 100_000}

@@ -28,6 +28,9 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> D
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk_rows)) - 1)))
               .withColumn("_size", F.least(F.lit(chunk_rows), n - F.col("_chunk") * F.lit(chunk_rows))))
     keys = [c for c in df.columns if c != count_col]
-    spread = chunks.repartition(*[F.col(c) for c in keys], F.col("_chunk"))
+    # An explicit partition count: the chunk rows are tiny, and adaptive
+    # execution would otherwise coalesce them back into a single task.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, *[F.col(c) for c in keys], F.col("_chunk"))
     return (spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size"))))
             .drop("_chunk", "_size", "_copy"))
