@@ -76,18 +76,26 @@ def service_choice_model(trips: DataFrame, train_years: tuple[int, int] = (2019,
 def choice_log_loss(trips: DataFrame, predictions: DataFrame, train_years: tuple[int, int] = (2019, 2021),
                     test_year: int = 2022, eps: float = 1e-6) -> DataFrame:
     """Mean log loss of ``predictions`` on the test year's trips next to that
-    of always predicting the training years' ride-hail share."""
+    of always predicting the training years' ride-hail share.
+
+    Test trips are first counted per feature combination and label, so the
+    join to the predictions handles at most two rows per combination however
+    many trips share one.
+    """
     rows = _choice_rows(trips)
     prior = years(rows, *train_years).agg(F.avg("label")).first()[0]
-    test = years(rows, test_year, test_year)
+    test = (years(rows, test_year, test_year).groupBy(*CHOICE_FEATURES, "label")
+            .agg(F.count(F.lit(1)).alias("n")))
     scored = test.join(predictions, list(CHOICE_FEATURES), "left").withColumn("prior", F.lit(prior))
 
     def loss(p):
         p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
         return -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
 
-    return scored.agg(F.avg(loss(F.col("p_hvfhv"))).alias("model_log_loss"),
-                      F.avg(loss(F.col("prior"))).alias("baseline_log_loss"), F.count(F.lit(1)).alias("trips"))
+    n = F.col("n")
+    return scored.agg((F.sum(loss(F.col("p_hvfhv")) * n) / F.sum(n)).alias("model_log_loss"),
+                      (F.sum(loss(F.col("prior")) * n) / F.sum(n)).alias("baseline_log_loss"),
+                      F.sum(n).alias("trips"))
 
 
 def _hvfhv_model_rows(hvfhv: DataFrame) -> DataFrame:
