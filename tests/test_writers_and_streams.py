@@ -15,6 +15,8 @@ from tripwise.sinks.store import land_monthly_files, read_store, store_coverage
 from tripwise.sources.tables import load_sources
 from tripwise.streaming import jobs as streams
 
+from conftest import rows_of
+
 
 
 def _listing(path):
@@ -93,16 +95,19 @@ def test_streams_resume_without_loss_or_doubling(spark, sf0001):
     streams.running_zone_counts(spark, target, os.path.join(out, "zones"))
     streams.ingest_stream(spark, target, os.path.join(out, "store"))
     streams.quarantine_stream(spark, target, os.path.join(out, "quarantine"))
+    streams.dedupe_stream(spark, target, os.path.join(out, "dedupe"))
     for n, (_, second) in halves.items():
         second.coalesce(1).write.mode("append").parquet(os.path.join(target, f"{n}.parquet"))
     zones = streams.running_zone_counts(spark, target, os.path.join(out, "zones"))
     stored = streams.ingest_stream(spark, target, os.path.join(out, "store"))
     quarantine = streams.quarantine_stream(spark, target, os.path.join(out, "quarantine"))
+    deduped = streams.dedupe_stream(spark, target, os.path.join(out, "dedupe"))
 
     batch_zone = jobs.stream_zone_counts(spark, sf0001)
     assert sorted(zones.collect()) == sorted(batch_zone.collect())
     assert sorted(stored.collect()) == sorted(jobs.stream_ingest_trips(spark, sf0001).collect())
     assert sorted(quarantine.collect()) == sorted(jobs.stream_quarantine(spark, sf0001).collect())
+    assert rows_of(deduped) == rows_of(jobs.dedupe_trips(spark, sf0001).drop("copies"))
 
 
 def test_stream_window_counts_late_rows(spark, sf0001):
