@@ -13,12 +13,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.plans import business, distance, loading, models, network, quality, temporal, zones
+from tripwise.plans import business, distance, loading, models, network, operations, quality, temporal, zones
 from tripwise.session import new_output_dir
 from tripwise.sinks.csv import read_csv_report, write_csv_report
 from tripwise.sinks.store import land_monthly_files, store_coverage
 from tripwise.sources import json_source
-from tripwise.sources.tables import load_sources
+from tripwise.sources.files import read_monthly_files
+from tripwise.sources.tables import GREEN, GREEN_LEGACY, load_sources, table_path
 from tripwise.sources.trips import trip_facts
 from tripwise.streaming import jobs as streams
 
@@ -427,3 +428,108 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_distance_gap(spark: SparkSession, root: str) -> DataFrame:
     return zones.zone_distance_gap(_trips(spark, root))
+
+
+# --- single steps -----------------------------------------------------------
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Both street-hail tables read as one list of files, one scan per
+    distinct layout, aligned by column name to the current layout."""
+    schema = spark.read.parquet(table_path(root, GREEN)).schema
+    return read_monthly_files(spark, [table_path(root, GREEN), table_path(root, GREEN_LEGACY)], schema)
+
+
+def scan_service_year(spark: SparkSession, root: str) -> DataFrame:
+    return operations.scan_service_year(_trips(spark, root))
+
+
+def select_columns(spark: SparkSession, root: str) -> DataFrame:
+    return operations.select_columns(load_sources(spark, root))
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    return operations.drop_columns(_green_all(spark, root))
+
+
+def cast_column(spark: SparkSession, root: str) -> DataFrame:
+    return operations.cast_column(load_sources(spark, root))
+
+
+def distance_km(spark: SparkSession, root: str) -> DataFrame:
+    return operations.distance_km(_trips(spark, root))
+
+
+def filter_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_outliers(_trips(spark, root))
+
+
+def filter_range(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_range(_trips(spark, root))
+
+
+def drop_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return operations.drop_nulls(_trips(spark, root))
+
+
+def filter_segment(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_segment(_trips(spark, root))
+
+
+def filter_day_type(spark: SparkSession, root: str) -> DataFrame:
+    return operations.filter_day_type(_trips(spark, root))
+
+
+def weekend_flag(spark: SparkSession, root: str) -> DataFrame:
+    return operations.weekend_flag_rows(_trips(spark, root))
+
+
+def distance_segment(spark: SparkSession, root: str) -> DataFrame:
+    return operations.distance_segment(_trips(spark, root))
+
+
+def hour_slot_label(spark: SparkSession, root: str) -> DataFrame:
+    return operations.hour_slot_label(_trips(spark, root))
+
+
+def trim_text(spark: SparkSession, root: str) -> DataFrame:
+    return operations.trim_text(_trips(spark, root))
+
+
+def split_text(spark: SparkSession, root: str) -> DataFrame:
+    return operations.split_text(_trips(spark, root))
+
+
+def explode_values(spark: SparkSession, root: str) -> DataFrame:
+    return operations.explode_values(_trips(spark, root))
+
+
+def count_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return operations.count_by_zone(_trips(spark, root))
+
+
+def sort_by_count(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sort_by_count(_trips(spark, root))
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    return operations.top_k(_trips(spark, root))
+
+
+def count_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    return operations.count_by_slot(_trips(spark, root))
+
+
+def sort_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    return operations.sort_by_slot(_trips(spark, root))
+
+
+def segment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return operations.segment_counts(_trips(spark, root))
+
+
+def count_mean(spark: SparkSession, root: str) -> DataFrame:
+    return operations.count_mean(_trips(spark, root))
+
+
+def min_max(spark: SparkSession, root: str) -> DataFrame:
+    return operations.min_max(_trips(spark, root))
