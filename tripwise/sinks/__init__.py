@@ -1,0 +1 @@
+"""Writers: CSV reports and the partitioned trip store."""
