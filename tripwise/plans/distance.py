@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tripwise.functions import LONG_ABOVE_KM, SEGMENTS, SHORT_BELOW_KM, is_clean_km, km, segment, share
 from tripwise.operators.histogram import equal_width_histogram
+from tripwise.operators.quantiles import bracket_column, refine_quantile
 from tripwise.operators.sampling import keep_with_probability
 from tripwise.operators.trimming import iterative_sigma_trim
+from tripwise.session import ensure_checkpoint_dir
 from tripwise.sources.tables import ORIGIN_FILE, ORIGIN_ROW
 from tripwise.sources.trips import TRIP_FACTS_SQL, years
 
@@ -47,22 +49,35 @@ def accuracy_for(rank_error: float) -> int:
 
 def distance_profile(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> DataFrame:
     """Per service: row and NULL counts, clean count, mean, approximate median,
-    extremes and segment counts of clean km, in a single aggregate."""
+    extremes and segment counts of clean km.
+
+    The median's rank is within cleaned_trips / 10000 of the middle rank. One
+    aggregate computes everything else plus a coarse bracket around the
+    median; a second pass refines the median inside the bracket, so no task
+    ships a large quantile sketch (see ``tripwise.operators.quantiles``).
+    """
     t = with_distance(years(trips, first_year, last_year))
     ckm = F.when(F.col("clean"), F.col("km"))
     seg = F.col("segment")
-    return t.groupBy("service").agg(
+    main = t.groupBy("service").agg(
         F.count(F.lit(1)).alias("total_trips"),
         _count_if(F.col("distance_mi").isNull()).alias("null_distance"),
         _count_if(F.col("clean")).alias("cleaned_trips"),
         F.avg(ckm).alias("mean_km"),
-        F.percentile_approx(ckm, 0.5, DEFAULT_ACCURACY).alias("median_km"),
+        bracket_column(ckm, 0.5).alias("bracket"),
         F.min(ckm).alias("min_km"),
         F.max(ckm).alias("max_km"),
         _count_if(seg == "short").alias("short_trips"),
         _count_if(seg == "medium").alias("medium_trips"),
         _count_if(seg == "long").alias("long_trips"),
     )
+    ensure_checkpoint_dir(trips.sparkSession)
+    main = main.checkpoint(eager=True)
+    median = refine_quantile(t.where(F.col("clean")), ["service"], "km",
+                             main.select("service", F.col("cleaned_trips").alias("n"), "bracket"), 0.5)
+    return main.join(median, "service", "left").select(
+        "service", "total_trips", "null_distance", "cleaned_trips", "mean_km",
+        F.col("quantile").alias("median_km"), "min_km", "max_km", "short_trips", "medium_trips", "long_trips")
 
 
 DISTANCE_PROFILE_SQL = TRIP_FACTS_SQL + """
