@@ -124,3 +124,22 @@ def test_hot_key_counts_combine_before_the_shuffle(spark):
     plan = agg._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
     assert dict((r.k, r.copies) for r in agg.where("k = -1").collect()) == {-1: 100_000}
+
+
+@pytest.mark.parametrize("p", [0.5, 0.9, 0.02])
+def test_bracketed_quantile_rank_error(spark, p):
+    from tripwise.operators.quantiles import bracket_column, refine_quantile
+    rng = np.random.default_rng(11)
+    a = rng.lognormal(1.5, 0.8, 120_000)
+    b = np.concatenate([np.full(30_000, 7.25), rng.uniform(0, 50, 30_000)])
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    brackets = df.groupBy("g").agg(F.count("v").alias("n"), bracket_column(F.col("v"), p).alias("bracket"))
+    brackets = brackets.checkpoint(eager=True)
+    got = {r.g: r.quantile for r in refine_quantile(df, ["g"], "v", brackets, p).collect()}
+    for g, values in (("a", np.sort(a)), ("b", np.sort(b))):
+        n = len(values)
+        target = int(np.ceil(p * n))
+        lo = np.searchsorted(values, got[g], side="left") + 1
+        hi = np.searchsorted(values, got[g], side="right")
+        assert lo - n / 10_000 <= target <= hi + n / 10_000
