@@ -143,3 +143,18 @@ def test_bracketed_quantile_rank_error(spark, p):
         lo = np.searchsorted(values, got[g], side="left") + 1
         hi = np.searchsorted(values, got[g], side="right")
         assert lo - n / 10_000 <= target <= hi + n / 10_000
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from tripwise.operators.lookup import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(bounded_broadcast(small, max_rows=20), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = big.join(bounded_broadcast(small, max_rows=5), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
