@@ -115,3 +115,20 @@ def test_stream_window_counts_late_rows(spark, sf0001):
     facts = jobs.canonical_trips(spark, sf0001).where("pickup_ts IS NOT NULL AND pickup_zone IS NOT NULL")
     assert got.agg(F.sum("trips")).first()[0] == facts.count()
     assert got.where(F.minute("window_start") % 15 != 0).count() == 0
+
+
+def test_dedupe_stream_takes_files_in_any_order(spark, sf0001):
+    target, frames = _split_tables(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="tripwise-stream-out-")
+    halves = {}
+    for n, df in frames.items():
+        w = df.withColumn("_i", F.monotonically_increasing_id())
+        cut = w.count() // 2
+        halves[n] = (w.orderBy("_i").limit(cut).drop("_i"), w.orderBy("_i").offset(cut).drop("_i"))
+    for n, (_, later) in halves.items():
+        later.coalesce(1).write.parquet(os.path.join(target, f"{n}.parquet"))
+    streams.dedupe_stream(spark, target, out)
+    for n, (earlier, _) in halves.items():
+        earlier.coalesce(1).write.mode("append").parquet(os.path.join(target, f"{n}.parquet"))
+    deduped = streams.dedupe_stream(spark, target, out)
+    assert rows_of(deduped) == rows_of(jobs.dedupe_trips(spark, sf0001).drop("copies"))

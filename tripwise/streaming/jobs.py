@@ -24,7 +24,6 @@ from tripwise.plans.quality import (
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, read_table, ZONES
 from tripwise.sources.trips import CANONICAL_COLUMNS, TRIP_FACTS_SQL, align_to, green_facts, hvfhv_facts
 from tripwise.streaming.sources import (
-    file_month_ts,
     harmonized_green_stream,
     path_exists,
     stream_sources,
@@ -109,30 +108,44 @@ def window_15min_counts(spark: SparkSession, root: str, out: str,
             .agg(F.sum("trips").cast("bigint").alias("trips")))
 
 
-def dedupe_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
-                  delay: str = "62 days") -> DataFrame:
+def dedupe_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop repeated deliveries of identical rows from the arriving stream.
 
-    Repeats arrive in the same monthly file, so the deduplication key
-    includes the file's month as event time with a watermark ``delay``: the
-    state for a month is dropped once the stream has moved ``delay`` past
-    it, keeping the state bounded. Rows of different tables never match.
-    Distinct rows go to a file sink (exactly-once) in canonical columns.
+    Rows are equal only within one table and one monthly file, because the
+    file name is itself a source column. Each micro-batch therefore drops its
+    own repeats, then drops rows already stored for the same table and file
+    by earlier batches (a partition-pruned read of the output) and writes
+    the rest under its batch id. No streaming state or watermark is kept, so
+    nothing is ever discarded as late, and a replayed batch replaces its own
+    earlier attempt. Returns the distinct rows in canonical columns.
     """
     green, legacy, hvfhv = stream_sources(spark, root, max_files_per_trigger)
-    frames = [green.withColumn("_table", F.lit(GREEN)),
-              align_to(legacy, green.schema).withColumn("_table", F.lit(GREEN_LEGACY))]
-    keyed = []
-    for df, facts_fn in ((frames[0], green_facts), (frames[1], green_facts),
-                         (hvfhv.withColumn("_table", F.lit(HVFHV)), hvfhv_facts)):
-        key_cols = [c for c in df.columns]
-        d = (df.withColumn("_file_ts", file_month_ts()).withWatermark("_file_ts", delay)
-             .dropDuplicates(key_cols + ["_file_ts"]))
-        keyed.append(facts_fn(d).select(*CANONICAL_COLUMNS))
-    rows = keyed[0].unionByName(keyed[1]).unionByName(keyed[2])
-    _run(rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
-         f"{out}/_checkpoint")
-    return _read_output(spark, f"{out}/rows", rows.schema)
+    wide = (green.withColumn("_table", F.lit(GREEN))
+            .unionByName(align_to(legacy, green.schema).withColumn("_table", F.lit(GREEN_LEGACY)))
+            .unionByName(hvfhv.withColumn("_table", F.lit(HVFHV)), allowMissingColumns=True))
+    rows_path = f"{out}/rows"
+    columns = wide.columns
+    stored_schema = wide.schema.add("batch_id", "long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(columns)
+        if path_exists(spark, rows_path):
+            files = [r.source_file for r in fresh.select("source_file").distinct().collect()]
+            earlier = (spark.read.schema(stored_schema).parquet(rows_path)
+                       .where(F.col("source_file").isin(files) & (F.col("batch_id") < batch_id))
+                       .select(*columns))
+            same = [fresh[c].eqNullSafe(earlier[c]) for c in columns]
+            fresh = fresh.join(earlier, same, "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_table", "source_file", "batch_id")
+         .parquet(rows_path))
+
+    _run(wide.writeStream.outputMode("append").foreachBatch(write), f"{out}/_checkpoint")
+    stored = _read_output(spark, rows_path, stored_schema)
+    is_green = F.col("_table") != F.lit(HVFHV)
+    green_rows = green_facts(stored.where(is_green))
+    hvfhv_rows = hvfhv_facts(stored.where(~is_green))
+    return green_rows.unionByName(hvfhv_rows).select(*CANONICAL_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, root: str, store: str,

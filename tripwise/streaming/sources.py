@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.functions import file_month, file_year, month_start
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, table_path
 from tripwise.sources.trips import align_to, green_facts, hvfhv_facts
 
@@ -56,9 +55,3 @@ def trip_fact_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     """Trip facts (as in ``trip_facts``) of every arriving trip row."""
     green, legacy, hvfhv = stream_sources(spark, root, max_files_per_trigger)
     return green_facts(harmonized_green_stream(green, legacy)).unionByName(hvfhv_facts(hvfhv))
-
-
-def file_month_ts(source_file: str = "source_file"):
-    """First instant of a row's reporting month, usable as an event time."""
-    return month_start(file_year(source_file), file_month(source_file)).cast("timestamp")
-
