@@ -49,7 +49,7 @@ tables = st.tuples(st.lists(green_row(), min_size=1, max_size=12), st.lists(hvfh
                    st.integers(0, 3))
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(data=tables)
 def test_laws(spark, sf0001, data):
     green, hvfhv, repeats = data
