@@ -49,7 +49,7 @@ def _choice_pipeline() -> Pipeline:
                         outputCols=["_h1", "_w1", "_s1", "_pz1", "_dz1"], dropLast=False, handleInvalid="keep")
     vec = VectorAssembler(inputCols=["_h1", "_w1", "_s1", "_pz1", "_dz1"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n",
-                            regParam=1e-3, elasticNetParam=0.0, maxIter=100)
+                            regParam=1e-3, elasticNetParam=0.0, maxIter=50, tol=1e-6)
     return Pipeline(stages=[enc, vec, lr])
 
 
