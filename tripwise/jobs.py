@@ -533,3 +533,7 @@ def count_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def min_max(spark: SparkSession, root: str) -> DataFrame:
     return operations.min_max(_trips(spark, root))
+
+
+def hourly_preference_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.hourly_preference_by_year(_trips(spark, root))

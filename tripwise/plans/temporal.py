@@ -272,3 +272,36 @@ SEGMENT_BY_HOUR_SQL = TRIP_FACTS_SQL + """
         WHERE year BETWEEN 2019 AND 2022 AND clean AND pickup_ts IS NOT NULL GROUP BY ALL)
 SELECT *, 100.0::DOUBLE * trips / SUM(trips) OVER (PARTITION BY service, hour) AS percent FROM c
 """
+
+
+def hourly_preference_by_year(trips: DataFrame) -> DataFrame:
+    """Per file year and hour-of-day slot: both services' trips, their share
+    of the service's trips that year, and the service with more trips.
+
+    The service mix shifts strongly between years, so the all-years
+    preference can hide a change; one aggregate by year and hour, labelled
+    afterwards, with shares from windows over the aggregated rows.
+    """
+    per = trips.groupBy("year", F.hour("slot_ts").alias("_h")).agg(
+        _count_if(F.col("service") == "green").alias("green_trips"),
+        _count_if(F.col("service") == "hvfhv").alias("hvfhv_trips"))
+    w = Window.partitionBy("year")
+    g, h = F.col("green_trips"), F.col("hvfhv_trips")
+    return per.select(
+        "year", slot_label("_h").alias("slot"), "green_trips", "hvfhv_trips",
+        share(g, F.sum(g).over(w)).alias("green_pct"), share(h, F.sum(h).over(w)).alias("hvfhv_pct"),
+        F.when(g > h, "green").when(h > g, "hvfhv").otherwise("tie").alias("preferred"))
+
+
+HOURLY_PREFERENCE_BY_YEAR_SQL = TRIP_FACTS_SQL + """
+, per AS (SELECT year, slot, COUNT(*) FILTER (WHERE service = 'green') AS green_trips,
+                 COUNT(*) FILTER (WHERE service = 'hvfhv') AS hvfhv_trips
+          FROM trips GROUP BY year, slot),
+tot AS (SELECT year, SUM(green_trips) AS g, SUM(hvfhv_trips) AS h FROM per GROUP BY year)
+SELECT per.year, slot, green_trips, hvfhv_trips,
+       CASE WHEN g = 0 THEN NULL ELSE 100.0::DOUBLE * green_trips / g END AS green_pct,
+       CASE WHEN h = 0 THEN NULL ELSE 100.0::DOUBLE * hvfhv_trips / h END AS hvfhv_pct,
+       CASE WHEN green_trips > hvfhv_trips THEN 'green'
+            WHEN hvfhv_trips > green_trips THEN 'hvfhv' ELSE 'tie' END AS preferred
+FROM per JOIN tot ON per.year IS NOT DISTINCT FROM tot.year
+"""
