@@ -9,8 +9,8 @@ from tripwise.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripwise.session import ensure_checkpoint_dir
 
 
-# Graphs with at most this many edges (plus one self-row per node) iterate
-# in a single task; larger ones iterate distributed, with shuffles.
+# Edge tables with at most this many rows (edges plus one self-row per node)
+# are kept in one partition; larger ones stay distributed and are shuffled.
 SINGLE_TASK_MAX_EDGES = 2_000_000
 
 
@@ -26,6 +26,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ``check_every`` iterations the ranks are checkpointed (cutting the
     lineage) and the L1 change decides whether to stop.
     Returns ``node, rank``; ranks sum to 1.
+
+    The node set is meant to be small (a lookup such as the zone list): the
+    ranks are broadcast and the mass of dangling nodes is summed over all
+    nodes in one task each iteration. The edges may be many.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
