@@ -100,3 +100,20 @@ def test_approx_heavy_zones(spark, sf001):
             assert key in got and abs(got[key] - n) <= 0.001 * total
         if zone is None or n < 0.005 * total:
             assert key not in got
+
+
+def test_zone_pair_medians(spark, sf001):
+    con = duck(sf001)
+    exact = {}
+    for s, a, b, k in con.execute(TRIP_FACTS_SQL + """
+            SELECT service, pickup_zone, dropoff_zone, km FROM trips
+            WHERE clean AND year BETWEEN 2019 AND 2022 AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
+            """).fetchall():
+        exact.setdefault((s, a, b), []).append(k)
+    rows = jobs.zone_pair_distance_profile(spark, sf001).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        values = sorted(exact[(r.service, r.pickup_zone, r.dropoff_zone)])
+        assert r.trips == len(values)
+        assert r.mean_km == pytest.approx(sum(values) / len(values), rel=1e-9)
+        assert within_rank(values, r.median_km, math.ceil(len(values) / 2), 0.01 * len(values))

@@ -537,3 +537,7 @@ def min_max(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_preference_by_year(spark: SparkSession, root: str) -> DataFrame:
     return temporal.hourly_preference_by_year(_trips(spark, root))
+
+
+def zone_pair_distance_profile(spark: SparkSession, root: str) -> DataFrame:
+    return zones.zone_pair_distance_profile(_trips(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions import LONG_ABOVE_KM, SEGMENTS, SHORT_BELOW_KM, is_clean_km, km, segment, share
 from tripwise.operators.histogram import equal_width_histogram
-from tripwise.operators.quantiles import bracket_column, refine_quantile
+from tripwise.operators.quantiles import MERGE_SLACK, bracket_column, refine_quantile
 from tripwise.operators.sampling import keep_with_probability
 from tripwise.operators.trimming import iterative_sigma_trim
 from tripwise.session import ensure_checkpoint_dir
@@ -43,8 +43,9 @@ def _count_if(cond) -> F.Column:
 
 
 def accuracy_for(rank_error: float) -> int:
-    """percentile_approx accuracy for a relative rank error."""
-    return int(math.ceil(1.0 / rank_error))
+    """percentile_approx accuracy for a relative rank error, with room for
+    the extra error that merging many task sketches can add."""
+    return int(math.ceil(MERGE_SLACK / rank_error))
 
 
 def distance_profile(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> DataFrame:
