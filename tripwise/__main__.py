@@ -36,11 +36,13 @@ def describe(name: str, fn) -> str:
 
 
 def available_jobs() -> dict:
+    """Every job of ``tripwise.jobs`` by name."""
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if fn.__module__ == jobs.__name__ and not name.startswith("_")}
 
 
 def main(argv: list[str] | None = None) -> None:
+    """List the jobs, or run one and show or write its result."""
     parser = argparse.ArgumentParser(prog="tripwise")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -142,6 +142,7 @@ FROM x
 
 
 def monthly_counts(trips: DataFrame) -> DataFrame:
+    """Trips per service and reporting month."""
     return trips.groupBy("service", "year", "month").agg(F.count(F.lit(1)).alias("trips"))
 
 

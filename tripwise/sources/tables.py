@@ -32,6 +32,7 @@ ORIGIN_COLUMNS = (ORIGIN_FILE, ORIGIN_ROW)
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives in data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -98,4 +99,5 @@ class TripSources:
 
 
 def load_sources(spark: SparkSession, root: str, *, with_origin: bool = False) -> TripSources:
+    """The tables of data folder ``root``, opened on first use."""
     return TripSources(spark, root, with_origin=with_origin)

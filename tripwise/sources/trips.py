@@ -133,6 +133,7 @@ def trip_facts(sources: TripSources) -> DataFrame:
 
 
 def canonical(trips: DataFrame) -> DataFrame:
+    """Trip facts reduced to the canonical columns."""
     return trips.select(*CANONICAL_COLUMNS)
 
 

@@ -19,6 +19,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     p, fs = _hadoop_path(spark, path)
     return fs.exists(p)
 
@@ -48,6 +49,7 @@ def stream_sources(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 
 def harmonized_green_stream(green: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Both street-hail streams in the current layout, matched by column name."""
     return green.unionByName(align_to(legacy, green.schema))
 
 
