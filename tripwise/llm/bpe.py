@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -40,8 +41,8 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-RUN_BYTES = 8_000_000       # texts are encoded in runs of about this size
-CACHED = 200_000            # words and token pairs remembered by a worker
+RUN_BYTES = 4_000_000       # texts are encoded in runs of about this size
+CACHED = 300_000            # words and token pairs remembered by a worker
 
 
 def byte_letters() -> dict[str, int]:
@@ -83,8 +84,11 @@ class Vocabulary:
         self.length = {i: len(t) for t, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            self.automaton.add_word(token, (i, len(token)))
+            self.automaton.add_word(token, i)
         self.automaton.make_automaton()
+        # The next shorter token that begins a token.
+        self.shorter = {i: next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), None)
+                        for t, i in self.ids.items()}
         self.compatible: dict[tuple[int, int], bool] = {}
         self.encoded: dict[str, bytes] = {}
 
@@ -123,44 +127,54 @@ class Vocabulary:
         whole = self.ids.get(word)
         if whole is not None:
             return [whole]
-        choices: list[list[int]] = [[] for _ in word]       # tokens from each position, the longest last
-        for end, (token, size) in self.automaton.iter(word):
-            choices[end - size + 1].append(token)
+        known, shorter, length = self.compatible, self.shorter, self.length
         found: list[int] = []
-        at = 0
+        last, at = None, 0
         while at < len(word):
-            while choices[at]:
-                token = choices[at].pop()
-                if not found or self.fits(found[-1], token):
-                    found.append(token)
-                    at += self.length[token]
+            for end, token in self.automaton.iter_long(word, at):
+                fits = last is None or known.get((last, token))
+                if fits is None:
+                    fits = self.fits(last, token)
+                if fits:
+                    at = end + 1
+                else:
+                    token = shorter[token]
+                    while token is None or last is not None and not self.fits(last, token):
+                        if token is None:       # nothing can follow the last token: take it back
+                            token = found.pop()
+                            at -= length[token]
+                            last = found[-1] if found else None
+                        token = shorter[token]
+                    at += length[token]
+                found.append(token)
+                last = token
+                if not fits:
                     break
-            else:
-                at -= self.length[found.pop()]
         return found
 
     def encode_part(self, text: str) -> bytes:
         """Ids of a text without special tokens that begins and ends with whole words."""
-        known = self.encoded.get(text)
-        if known is None:
-            ids: list[int] = []
-            for word in WORDS.findall(text):
-                ids += self.encode_word(word.encode().decode("latin-1"))
-            known = np.array(ids, "<u4").tobytes()
-            if len(text) < 50:
-                if len(self.encoded) >= CACHED:
-                    self.encoded.clear()
-                self.encoded[text] = known
-        return known
+        plain = text[1:].isalpha() and (text[0] == " " or text[0].isalpha())
+        words = [text] if plain else WORDS.findall(text)
+        encoded = []
+        for word in words:
+            ids = self.encoded.get(word)
+            if ids is None:
+                ids = pack_ids(self.encode_word(word.encode().decode("latin-1")))
+                if len(word) < 50:
+                    if len(self.encoded) >= CACHED:
+                        self.encoded.clear()
+                    self.encoded[word] = ids
+            encoded.append(ids)
+        return encoded[0] if len(encoded) == 1 else b"".join(encoded)
 
     def encode_any(self, text: str) -> bytes:
         """Ids of any text; the strings of special tokens become those tokens."""
         ids, at = [], 0
         for m in self.specials.finditer(text):
-            ids += [self.encode_part(w) for w in WORDS.findall(text[at:m.start()])]
-            ids.append(np.array([self.special[m[0]]], "<u4").tobytes())
+            ids += [self.encode_part(text[at:m.start()]), pack_ids([self.special[m[0]]])]
             at = m.end()
-        return b"".join(ids + [self.encode_part(w) for w in WORDS.findall(text[at:])])
+        return b"".join([*ids, self.encode_part(text[at:])])
 
     def encode_run(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text.
@@ -172,7 +186,7 @@ class Vocabulary:
         sizes = split.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
         pieces = split.flatten().dictionary_encode()
-        words, word = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        words, word = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
         spaced = np.ones(len(word), bool)
         spaced[starts] = False
         # Where the space is followed by more white space or by nothing, or where a
@@ -182,12 +196,14 @@ class Vocabulary:
         for token in self.special:
             apart |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         code = 2 * word + spaced
-        used = np.unique(code)
         place = np.zeros(2 * len(words), np.int64)
+        place[code] = 1
+        used = np.flatnonzero(place)
         place[used] = np.arange(len(used))
         encoded = [self.encode_part(" " + words[c >> 1] if c & 1 else words[c >> 1]) for c in used.tolist()]
-        ids = copy_ranges(np.frombuffer(b"".join(encoded), "<u4"), np.array([len(e) // 4 for e in encoded]), place[code])
-        counts = np.add.reduceat(np.array([len(e) // 4 for e in encoded])[place[code]], starts)
+        sizes = np.array([len(e) // 4 for e in encoded])
+        ids = copy_ranges(np.frombuffer(b"".join(encoded), "<u4"), sizes, place[code])
+        counts = np.add.reduceat(sizes[place[code]], starts)
         ends = np.cumsum(counts)
         return [self.encode_any(texts[i].as_py()) if apart[i] else ids[ends[i] - counts[i]:ends[i]].tobytes()
                 for i in range(len(texts))]
@@ -198,6 +214,10 @@ class Vocabulary:
         return copy_ranges(self.token_bytes, self.sizes, wanted, self.offsets).tobytes().decode("utf-8", "replace")
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def copy_ranges(values: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
     """The chosen ranges of ``values`` one after another."""
     if offsets is None:
