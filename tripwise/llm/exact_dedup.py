@@ -6,8 +6,8 @@ against those bits. Only rows whose bits were all set twice can be repeated, so
 only they are shuffled and compared by SHA-256; all others pass straight
 through as the single copy of their text.
 
-The filter grows with the number of rows up to ``MAX_BLOCKS`` blocks of 4 KB,
-which bounds what is broadcast to 64 MB. Beyond that size more rows pass the
+The filter grows with the number of rows up to 64 MB, which bounds what is
+broadcast. Beyond that size more rows pass the
 filter and are shuffled, and the result stays exact.
 """
 
@@ -16,44 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.bloom import add_hits, block_count, build_filter
 from tripwise.session import ensure_checkpoint_dir
 from tripwise.sources.tables import read_table
 
-BLOCK_BITS = 32_768     # bits of one value of bitmap_construct_agg
-BITS_PER_ROW = 32
-MAX_BLOCKS = 16_384
-
-
 def text_sha256(text: Column | str) -> Column:
     """SHA-256 of the UTF-8 text as 32 bytes; NULL counts as the empty text."""
     return F.unhex(F.sha2(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), 256))
 
 
-def mark_possible_repeats(rows: DataFrame, sha: str, hashes: DataFrame, n_rows: int) -> DataFrame:
+def mark_possible_repeats(rows: DataFrame, hashes: DataFrame, n_rows: int) -> DataFrame:
     """Add ``may_repeat``: false only if no other row has the same ``sha``.
 
     ``hashes`` holds the ``sha`` column of the same ``n_rows`` rows; passing it
     apart lets the first pass read a narrower table than the second.
     """
-    blocks = 1
-    while blocks < MAX_BLOCKS and blocks * BLOCK_BITS < n_rows * BITS_PER_ROW:
-        blocks *= 2
-    key = F.xxhash64(sha)
-    block = F.shiftrightunsigned(key, 40) % blocks
-    first, second = key.bitwiseAND(BLOCK_BITS - 1), F.shiftrightunsigned(key, 15).bitwiseAND(BLOCK_BITS - 1)
-    seen_twice = (hashes.select(block.alias("_block"), F.explode(F.array_distinct(F.array(first, second))).alias("_bit"))
-                  .groupBy("_block", "_bit").count().where("count > 1")
-                  .groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
-
-    def is_set(bit: Column) -> Column:
-        byte = F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
-        value = F.conv(F.hex(byte), 16, 10).cast("int")
-        return F.pmod(F.floor(value / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
-
-    return (rows.withColumn("_block", block)
-            .join(F.broadcast(seen_twice), "_block", "left")
-            .withColumn("may_repeat", F.coalesce(is_set(first) & is_set(second), F.lit(False)))
-            .drop("_block", "_bits"))
+    blocks = block_count(n_rows)
+    return add_hits(rows, "sha", blocks, build_filter(hashes, "sha", blocks, least=2), "may_repeat")
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -68,7 +47,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     # Hash every text once; later steps read the narrow rows from the shared folder.
     signed = (documents.select("doc_id", text_sha256("text").alias("sha"))
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    marked = mark_possible_repeats(signed, "sha", signed, signed.count())
+    marked = mark_possible_repeats(signed, signed, signed.count())
     single = marked.where(~F.col("may_repeat")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "sha")
@@ -91,9 +70,9 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                              text_sha256("text").alias("sha"))
-    marked = mark_possible_repeats(whole, "sha", whole.select("sha"), documents.count())
+    marked = mark_possible_repeats(whole, whole.select("sha"), documents.count())
     repeated = (marked.where("may_repeat").groupBy("sha")
-                .agg(F.max_by("row", F.struct("row.doc_id", F.lit(1))).alias("row")))
+                .agg(F.max_by("row", F.struct("row.doc_id")).alias("row")))
     return marked.where(~F.col("may_repeat")).select("row.*").unionByName(repeated.select("row.*"))
 
 
