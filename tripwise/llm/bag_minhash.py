@@ -41,19 +41,24 @@ def fraction(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53
 
 
-def shingle_bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, shingle and weight of all different shingles, in this order.
-
-    Words are separated by white space. A text of fewer than five words is one
-    shingle; one without words has none. At most ``MOST_TEXTS`` texts.
-    """
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and 64-bit hash of all words, which are separated by white space."""
     split = pc.utf8_split_whitespace(texts)
     text = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
     pieces = split.flatten().dictionary_encode()
     words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
     hashes = np.array([xxhash.xxh3_64_intdigest(w) if w else 0 for w in words], np.uint64)
     word = hashes[pieces.indices.to_numpy()]
-    text, word = text[word != 0], word[word != 0]
+    return text[word != 0], word[word != 0]
+
+
+def shingle_bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, shingle and weight of all different shingles, in this order.
+
+    A text of fewer than five words is one shingle; one without words has none. At
+    most ``MOST_TEXTS`` texts.
+    """
+    text, word = hashed_words(texts)
     if not len(word):
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     sizes = np.bincount(text, minlength=len(texts))
