@@ -35,8 +35,6 @@ BLOCK_WORDS = 256           # about so many words fill a slot
 POINT_RANGE = 2 ** 31
 GOLDEN_STEP = 1_327_217_885
 
-WHOLE = Window.partitionBy()
-
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
                    most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -48,6 +46,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
     come first, and the level that the others share is the largest level that any
     split of that order gives.
     """
+    whole = Window.partitionBy()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     by_cap = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     wished = F.array(*[F.lit(float(w)) for w in weights])
@@ -56,8 +55,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
     return (sizes
             .withColumn("weight", F.element_at(wished, (F.row_number().over(by_name) - 1) % len(weights) + 1))
             .withColumn("cap", F.col("source_size") * F.lit(float(most_repeats)))
-            .withColumn("level", (F.sum("source_size").over(WHOLE) * share - capped) / sharing)
-            .withColumn("target", F.least("cap", F.max("level").over(WHOLE) * F.col("weight")))
+            .withColumn("level", (F.sum("source_size").over(whole) * share - capped) / sharing)
+            .withColumn("target", F.least("cap", F.max("level").over(whole) * F.col("weight")))
             .drop("weight", "cap", "level"))
 
 
@@ -67,9 +66,9 @@ def slot_schedule(targets: DataFrame, n_slots: int, n_sources: int) -> DataFrame
     A source whose share is too small for any of the ``n_slots`` points gets one
     slot after the regular ones, so that every source with a target has a slot.
     """
-    order = Window.orderBy("source_key")
-    upto = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.sum("target").over(WHOLE)
-    last = F.row_number().over(order) == F.count(F.lit(1)).over(WHOLE)
+    whole, order = Window.partitionBy(), Window.orderBy("source_key")
+    upto = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.sum("target").over(whole)
+    last = F.row_number().over(order) == F.count(F.lit(1)).over(whole)
     ranges = (targets.where("target > 0")
               .select("source_key", F.row_number().over(order).alias("place"),
                       F.when(last, 1.0).otherwise(upto).alias("high"))

@@ -49,6 +49,8 @@ READINGS = {
 # without meaning, and a break between words at a separator or at such a sign.
 SIGN_COST, DROP_COST, BREAK_COST, LOST_SIGN_COST = -1.5, -0.5, -2.0, -12.0
 
+SEPARATORS = set(" .,:;-_~*'\"/")
+
 LETTERS = 27                # a to z, and 0 for whatever is between words
 DISGUISED = re.compile(r"[^\W\d_][^\w\s]?[\d@$!|+(€*]|[\d@$!|+(€*][^\w\s]?[^\W\d_]|([^\W\d_])\1\1|(?:\b[^\W\d_][.*_-]){2}")
 REPEATED = re.compile(r"(.)\1\1")
@@ -118,7 +120,7 @@ class ToxicityModel:
                 *((ord(c) - 96, c, SIGN_COST) for c in READINGS.get(sign, "")),
                 (0, " ", LOST_SIGN_COST if sign in READINGS else BREAK_COST)]
             # Signs between letters may mean nothing, and so may a letter that is repeated.
-            drop = DROP_COST if sign == before or not own and not sign.isalnum() else None
+            drop = DROP_COST if sign == before or sign in SEPARATORS else None
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (total, path) in paths.items():
                 for letter, written, cost in readings:
