@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripwise.operators.duplicates import count_copies, expand_counts
 from tripwise.operators.histogram import equal_width_histogram
 from tripwise.operators.pagerank import pagerank
+from tripwise.operators.quantiles import bracket_column, refine_quantile
 from tripwise.operators.ranking import top_k_per_group
 from tripwise.operators.sampling import bernoulli_sample
 from tripwise.operators.trimming import iterative_sigma_trim
@@ -158,3 +159,16 @@ def test_broadcast_only_below_the_row_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in plain
+
+
+def test_median_of_few_values_is_exact(spark):
+    sizes = [1, 2, 3, 10, 999, 2001, 4007, 9001]
+    df = spark.createDataFrame([(n, float(v)) for n in sizes for v in range(n)], "g int, v double").repartition(8)
+    heads = df.groupBy("g").agg(F.count("v").alias("n"), bracket_column(F.col("v"), 0.5).alias("bracket")).checkpoint()
+    for r in refine_quantile(df, ["g"], "v", heads, 0.5).collect():
+        assert r["quantile"] == -(-r["g"] // 2) - 1
+
+
+def test_trim_keeps_equal_values(spark):
+    df = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 1.0), ("b", 2.0)], "g string, v double")
+    assert {r["g"]: (r["rounds"], r["kept"]) for r in iterative_sigma_trim(df, "g", "v").collect()} == {"a": (0, 3), "b": (0, 2)}

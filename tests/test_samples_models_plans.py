@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise import jobs
+from tripwise.plans import loading
 from tripwise.plans import models
 from tripwise.sources.tables import load_sources
 from tripwise.sources.trips import TRIP_FACTS_SQL, trip_facts
@@ -34,6 +35,16 @@ def test_sample_rows_repeatable_across_splits(spark, sf001):
         assert abs(kept - 0.08 * n) <= _bound(n)
 
 
+def test_sample_does_not_depend_on_the_files(spark, sf001):
+    trips = jobs.canonical_trips(spark, sf001)
+    assert rows_of(loading.sample_rows(trips)) == rows_of(loading.sample_rows(trips.repartition(13)))
+
+
+def test_year_filter_reaches_the_scan(spark, sf001):
+    plan = jobs.load_years(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "StringContains(source_file,2019-)" in plan
+
+
 def test_sampled_histogram_bounds(spark, sf001):
     rows = jobs.sampled_distance_histogram(spark, sf001).collect()
     exact = dict((s, (n, lo, hi)) for s, n, lo, hi in duck(sf001).execute(TRIP_FACTS_SQL + """

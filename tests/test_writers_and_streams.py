@@ -132,3 +132,11 @@ def test_dedupe_stream_takes_files_in_any_order(spark, sf0001):
         earlier.coalesce(1).write.mode("append").parquet(os.path.join(target, f"{n}.parquet"))
     deduped = streams.dedupe_stream(spark, target, out)
     assert rows_of(deduped) == rows_of(jobs.dedupe_trips(spark, sf0001).drop("copies"))
+
+
+def test_stream_window_counts_rows_of_a_window_once_over_many_batches(spark, sf0001):
+    target, frames = _split_tables(spark, sf0001)
+    for n, df in frames.items():
+        df.repartition(2).write.parquet(os.path.join(target, f"{n}.parquet"))     # every window is in both files
+    got = streams.window_15min_counts(spark, target, tempfile.mkdtemp(prefix="tripwise-stream-out-"), 1)
+    assert rows_of(got) == rows_of(jobs.stream_window_15min(spark, sf0001))

@@ -101,8 +101,8 @@ def file_month(source_file: Column | str) -> Column:
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
-    """First instant of a reporting month as ``timestamp_ntz``."""
-    return F.make_timestamp_ntz(_col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    """First instant of a reporting month as ``timestamp_ntz``; NULL for no real month."""
+    return F.try_make_timestamp_ntz(_col(year), _col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def strip(c: Column | str) -> Column:

@@ -296,7 +296,7 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, root: str) -> DataFrame:
-    return loading.sample_rows(_trips(spark, root, with_origin=True))
+    return loading.sample_rows(_trips(spark, root))
 
 
 def scan_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

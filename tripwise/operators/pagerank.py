@@ -9,13 +9,8 @@ from tripwise.operators.lookup import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripwise.session import ensure_checkpoint_dir
 
 
-# Edge tables with at most this many rows (edges plus one self-row per node)
-# are kept in one partition; larger ones stay distributed and are shuffled.
-SINGLE_TASK_MAX_EDGES = 2_000_000
-
-
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """Stationary PageRank of ``nodes`` (column ``node``) under weighted
     ``edges`` (``src``, ``dst``, ``w``).
 
@@ -24,7 +19,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Nodes without out-edges spread their rank evenly. Each iteration is a
     join of the ranks to the transition table and a grouped sum; every
     ``check_every`` iterations the ranks are checkpointed (cutting the
-    lineage) and the L1 change decides whether to stop.
+    lineage), until their L1 change is below ``tol``.
     Returns ``node, rank``; ranks sum to 1.
 
     The node set is meant to be small (a lookup such as the zone list): the
@@ -48,11 +43,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                  .select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"),
                          F.coalesce("is_dangling", F.lit(1.0)).alias("d")))
     ext = trans.select("src", "dst", "p", F.lit(0.0).alias("d")).unionByName(self_rows).checkpoint(eager=True)
-    if ext.limit(SINGLE_TASK_MAX_EDGES + 1).count() <= SINGLE_TASK_MAX_EDGES:
-        # A graph this small iterates fastest in one task: with the edges in
-        # one partition and the ranks broadcast, an iteration's join needs no
-        # shuffle.
-        ext = ext.coalesce(1)
     everyone = Window.partitionBy()
 
     small = n <= BROADCAST_MAX_ROWS
@@ -67,7 +57,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                                  + F.lit(damping) * (F.col("c") + dangling_mass / F.lit(n))).alias("rank"))
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(0, max_iter, check_every):
+    while True:     # damping shrinks the change by a fixed factor, so this ends
         nxt = ranks
         for _ in range(check_every):
             nxt = step(nxt)
@@ -75,6 +65,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         change = (nxt.join(ranks.select("node", F.col("rank").alias("prev")), "node")
                   .agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0])
         ranks = nxt
-        if change is not None and change < tol:
-            break
-    return ranks.select("node", "rank")
+        if change is None or change < tol:
+            return ranks.select("node", "rank")

@@ -16,7 +16,7 @@ def _stats(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 
 def iterative_sigma_trim(df: DataFrame, group_col: str, value_col: str, k: float = 3.0,
-                         max_rounds: int = 1000, work_dir: str | None = None) -> DataFrame:
+                         work_dir: str | None = None) -> DataFrame:
     """Drop values more than ``k`` population standard deviations from the mean,
     recomputing mean and deviation on what is left, until a round drops nothing.
 
@@ -44,12 +44,13 @@ def iterative_sigma_trim(df: DataFrame, group_col: str, value_col: str, k: float
     prev = {r[group_col]: r for r in _stats(values, group_col, value_col).collect()}
     rounds = {g: 0 for g in prev}
     done = {g for g, r in prev.items() if r["kept"] == 0}
-    for _ in range(max_rounds):
-        if len(done) == len(prev):
-            break
+    while len(done) < len(prev):
         for g, r in prev.items():
             if g in done:
                 continue
+            if r["low"] == r["high"]:       # equal values; their rounded mean may differ from them
+                done.add(g)
+                continue
             within = F.abs(F.col(value_col) - F.lit(r["mean"])) <= F.lit(k * r["std"])
             keep[g] = within if g not in keep else (keep[g] & within)
         cur = {r[group_col]: r for r in _stats(values.where(condition()), group_col, value_col).collect()}

@@ -270,10 +270,14 @@ def approx_median(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY,
                   first_year: int = 2019, last_year: int = 2022) -> DataFrame:
     """Per service: clean trip count and an approximate median that is always
     one of the clean km values (never an average of two)."""
-    t = with_distance(years(trips, first_year, last_year))
-    return t.groupBy("service").agg(
+    t = with_distance(years(trips, first_year, last_year)).select("service", "km", "clean")
+    ensure_checkpoint_dir(trips.sparkSession)
+    heads = t.groupBy("service").agg(
         _count_if(F.col("clean")).alias("n"),
-        F.percentile_approx(F.when(F.col("clean"), F.col("km")), 0.5, accuracy).alias("median_km"))
+        bracket_column(F.when(F.col("clean"), F.col("km")), 0.5).alias("bracket")).checkpoint()
+    medians = refine_quantile(t.where("clean"), ["service"], "km", heads, 0.5, 1 / accuracy)
+    return (heads.join(medians, "service", "left")
+            .select("service", "n", F.col("quantile").alias("median_km")))
 
 
 APPROX_MEDIAN_SQL = TRIP_FACTS_SQL + """

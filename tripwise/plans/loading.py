@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.operators.duplicates import count_copies
 from tripwise.operators.sampling import bernoulli_sample
 from tripwise.sources.tables import (
     GREEN,
     GREEN_LEGACY,
-    ORIGIN_FILE,
-    ORIGIN_ROW,
     TripSources,
     source_columns,
     table_path,
@@ -113,14 +112,18 @@ def preview_rows(trips: DataFrame, n: int = 20) -> DataFrame:
     return canonical(trips).limit(n)
 
 
-def sample_rows(trips_with_origin: DataFrame, fraction: float = 0.08, seed: int = 42) -> DataFrame:
+def sample_rows(trips: DataFrame, fraction: float = 0.08, seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of canonical trip rows.
 
     Each row is kept independently with probability ``fraction``, decided by
-    a hash of the seed and the row's origin (file and row index), so the same
-    seed returns the same rows however the input is split.
+    a hash of the seed, the row's content and, for repeated rows, the number of
+    the copy. So the same seed returns the same rows in whatever files and order
+    they lie.
     """
-    return canonical(bernoulli_sample(trips_with_origin, fraction, seed, [ORIGIN_FILE, ORIGIN_ROW]))
+    rows = canonical(trips)
+    copies = (count_copies(rows, rows.columns, "_copies")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
+    return bernoulli_sample(copies, fraction, seed, [*rows.columns, "_copy"]).select(*rows.columns)
 
 
 

@@ -6,9 +6,9 @@ so the reported quality is out of time, as it would be in use.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -25,8 +25,8 @@ def _segment_index():
     return F.when(F.col("segment") == "short", 0).when(F.col("segment") == "medium", 1).otherwise(2)
 
 
-# Zone ids run from 1 to 265; one-hot vectors get one more slot for safety.
-_ZONE_SLOTS = 267
+# Far more than a fit needs; one that gets there has failed.
+MAX_ITERATIONS = 2000
 
 
 def _choice_rows(trips: DataFrame) -> DataFrame:
@@ -38,19 +38,29 @@ def _choice_rows(trips: DataFrame) -> DataFrame:
 
 
 def _choice_encoded(rows: DataFrame) -> DataFrame:
-    zone = lambda c: F.when(F.col(c).between(0, _ZONE_SLOTS - 1), F.col(c)).otherwise(0).cast("double")
     return rows.select("*", F.col("pickup_hour").cast("double").alias("_h"),
                        F.col("weekend").cast("double").alias("_w"), _segment_index().cast("double").alias("_s"),
-                       zone("pickup_zone").alias("_pz"), zone("dropoff_zone").alias("_dz"))
+                       F.col("pickup_zone").cast("string").alias("_pz"), F.col("dropoff_zone").cast("string").alias("_dz"))
 
 
 def _choice_pipeline() -> Pipeline:
-    enc = OneHotEncoder(inputCols=["_h", "_w", "_s", "_pz", "_dz"],
+    enc = OneHotEncoder(inputCols=["_h", "_w", "_s", "_pi", "_di"],
                         outputCols=["_h1", "_w1", "_s1", "_pz1", "_dz1"], dropLast=False, handleInvalid="keep")
     vec = VectorAssembler(inputCols=["_h1", "_w1", "_s1", "_pz1", "_dz1"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n",
-                            regParam=1e-3, elasticNetParam=0.0, maxIter=50, tol=1e-6)
-    return Pipeline(stages=[enc, vec, lr])
+                            regParam=1e-3, elasticNetParam=0.0, maxIter=MAX_ITERATIONS, tol=1e-6)
+    return Pipeline(stages=[_zone_index(), enc, vec, lr])
+
+
+def _zone_index() -> StringIndexer:
+    """A slot for each zone of the training rows, and one for all zones not among them."""
+    return StringIndexer(inputCols=["_pz", "_dz"], outputCols=["_pi", "_di"], handleInvalid="keep")
+
+
+def _converged(model: PipelineModel) -> PipelineModel:
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError("the fit did not converge")
+    return model
 
 
 def service_choice_model(trips: DataFrame, train_years: tuple[int, int] = (2019, 2021),
@@ -67,7 +77,7 @@ def service_choice_model(trips: DataFrame, train_years: tuple[int, int] = (2019,
     rows = _choice_rows(trips)
     train = (years(rows, *train_years).groupBy(*CHOICE_FEATURES, "label")
              .agg(F.count(F.lit(1)).cast("double").alias("n")))
-    model = _choice_pipeline().fit(_choice_encoded(train))
+    model = _converged(_choice_pipeline().fit(_choice_encoded(train)))
     test = years(rows, test_year, test_year).select(*CHOICE_FEATURES).distinct()
     scored = model.transform(_choice_encoded(test))
     return scored.select(*CHOICE_FEATURES, vector_to_array("probability")[1].alias("p_hvfhv"))
@@ -106,21 +116,18 @@ def _hvfhv_model_rows(hvfhv: DataFrame) -> DataFrame:
         F.col("base_passenger_fare").alias("fare"),
         F.hour("request_datetime").cast("double").alias("_h"),
         weekend_flag("request_datetime").cast("double").alias("_w"),
-        F.when(F.col("PULocationID").between(0, _ZONE_SLOTS - 1), F.col("PULocationID")).otherwise(0)
-        .cast("double").alias("_pz"),
-        F.when(F.col("DOLocationID").between(0, _ZONE_SLOTS - 1), F.col("DOLocationID")).otherwise(0)
-        .cast("double").alias("_dz"),
+        F.col("PULocationID").cast("string").alias("_pz"), F.col("DOLocationID").cast("string").alias("_dz"),
     ).where(F.col("_h").isNotNull() & F.col("_w").isNotNull()
             & (km(miles) > 0) & (km(miles) <= 500) & ~F.isnan(miles))
 
 
 def _regression(rows: DataFrame, numeric: list[str], label: str, train_last_year: int) -> DataFrame:
-    enc = OneHotEncoder(inputCols=["_h", "_w", "_pz", "_dz"], outputCols=["_h1", "_w1", "_pz1", "_dz1"],
+    enc = OneHotEncoder(inputCols=["_h", "_w", "_pi", "_di"], outputCols=["_h1", "_w1", "_pz1", "_dz1"],
                         dropLast=False, handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*numeric, "_h1", "_w1", "_pz1", "_dz1"], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol=label, regParam=1e-3, maxIter=100)
+    lr = LinearRegression(featuresCol="features", labelCol=label, regParam=1e-3, maxIter=MAX_ITERATIONS)
     train = rows.where(F.col("year") <= train_last_year)
-    model = Pipeline(stages=[enc, vec, lr]).fit(train)
+    model = _converged(Pipeline(stages=[_zone_index(), enc, vec, lr]).fit(train))
     test = rows.where(F.col("year") > train_last_year)
     pred = model.transform(test)
     err = F.col("prediction") - F.col(label)

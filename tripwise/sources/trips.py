@@ -141,9 +141,16 @@ def years(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> Da
     """Rows whose file year lies in [first_year, last_year].
 
     Written as an IN list so the year, parsed from the file name, is
-    evaluated once per row (a range test would parse it twice).
+    evaluated once per row (a range test would parse it twice). The second
+    condition follows from the first but needs no parsing, so it reaches the
+    Parquet scan.
     """
-    return trips.where(F.col("year").isin(list(range(first_year, last_year + 1))))
+    wanted = range(first_year, last_year + 1)
+    kept = trips.where(F.col("year").isin(list(wanted)))
+    if "source_file" in trips.columns and wanted:
+        named = [F.col("source_file").contains(f"{year}-") for year in wanted]
+        kept = kept.where(reduce(lambda a, b: a | b, named))
+    return kept
 
 
 # The same trip facts in DuckDB SQL, used as the first common table expression

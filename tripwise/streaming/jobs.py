@@ -89,20 +89,24 @@ def window_15min_counts(spark: SparkSession, root: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Trips per service, pick-up zone and 15-minute pick-up window.
 
-    Each micro-batch is pre-aggregated per window and its partial counts are
-    stored under its batch id; the totals are a grouped sum over the
-    partials. No streaming state or watermark is involved, so a row that
-    arrives days late still counts in its own window.
+    The rows of each micro-batch are counted per window and the counts stored
+    under its batch id; the totals are a grouped sum over them. The stream
+    itself only carries rows, so it keeps no state, needs no watermark, and a
+    row that arrives days late still counts once in its own window.
     """
     facts = trip_fact_stream(spark, root, max_files_per_trigger)
     t = facts.where(F.col("pickup_ts").isNotNull() & F.col("pickup_zone").isNotNull())
-    w = F.window("pickup_ts", "15 minutes")
-    partial = t.groupBy("service", "pickup_zone", w.alias("w")).agg(F.count(F.lit(1)).alias("trips"))
-    partial = partial.select("service", "pickup_zone", F.col("w.start").alias("window_start"),
-                             F.col("w.end").alias("window_end"), "trips")
-    _run(partial.writeStream.outputMode("update").foreachBatch(_by_batch_id(f"{out}/partials")),
+
+    def count(rows: DataFrame) -> DataFrame:
+        w = F.window("pickup_ts", "15 minutes").alias("w")
+        return (rows.groupBy("service", "pickup_zone", w).agg(F.count(F.lit(1)).alias("trips"))
+                .select("service", "pickup_zone", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "trips"))
+
+    store = _by_batch_id(f"{out}/partials")
+    _run(t.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: store(count(batch), batch_id)),
          f"{out}/_checkpoint")
-    schema = partial.schema.add("batch_id", "long")
+    schema = count(t).schema.add("batch_id", "long")
     return (_read_output(spark, f"{out}/partials", schema)
             .groupBy("service", "pickup_zone", "window_start", "window_end")
             .agg(F.sum("trips").cast("bigint").alias("trips")))
