@@ -189,35 +189,40 @@ def marks(word: str) -> list[str]:
     return [*(word[:n] for n in PREFIXES if n <= len(word)), word + "$"]
 
 
-def learn_markers(model: ToxicityModel, labelled: list[tuple[int, list[str]]]) -> None:
-    """Set the markers of ``model`` from (toxic, different words) of labelled documents.
+def learn_markers(model: ToxicityModel, sample: pa.Table) -> None:
+    """Set the markers of ``model`` from labelled documents (toxic, different words).
 
     A marker occurs almost only in toxic documents, and in too many to be a
     coincidence. Copies of one text count once, or all of its rare words would
     become markers: documents with the same rare word (that of the smallest hash)
     are taken for copies.
     """
-    toxic = [words for label, words in labelled if label]
-    n_clean = len(labelled) - len(toxic)
-    if not toxic or not n_clean:
-        model.unmarked = math.log1p(-(len(toxic) + 0.5) / (len(labelled) + 1))
+    is_toxic = pc.greater(sample["toxic"], 0)
+    toxic = sample["words"].filter(is_toxic)
+    n_toxic, n_clean = len(toxic), len(sample) - len(toxic)
+    if not n_toxic or not n_clean:
+        model.unmarked = math.log1p(-(n_toxic + 0.5) / (len(sample) + 1))
         return
-    in_clean = Counter(w for label, words in labelled if not label for w in words)
-    common = {w for w, n in in_clean.items() if n > n_clean / 100}
-    found_in = [set().union(*map(marks, words)) for words in toxic]
-    support = Counter(m for found in found_in for m in found)
-    tested = {m for m, n in support.items() if n >= 3}
-    least = max(3, math.ceil(math.log(CHANCE / (len(tested) + 1)) / math.log(len(toxic) / len(labelled))))
-    clean = Counter()
-    for word, n in in_clean.items():
+    support = Counter()
+    for words in toxic:
+        support.update({m for w in words.as_py() for m in marks(w)})
+    support = Counter({m: n for m, n in support.items() if n >= 3})
+    least = max(3, math.ceil(math.log(CHANCE / (len(support) + 1)) / math.log(n_toxic / len(sample))))
+    # Clean documents stay in Arrow's memory; only one word at a time becomes an object.
+    clean, common = Counter(), set()
+    for found in pc.value_counts(pc.list_flatten(sample["words"].filter(pc.invert(is_toxic)))):
+        word, n = found["values"].as_py(), found["counts"].as_py()
+        if n > n_clean / 100:
+            common.add(word)
         for m in marks(word):
-            if m in tested:
+            if m in support:
                 clean[m] += n
     texts: dict[str, set[int]] = {
-        m: set() for m in tested if support[m] >= max(least, LEAST_PURITY * (support[m] + clean[m]))}
-    for i, (words, found) in enumerate(zip(toxic, found_in, strict=True)):
+        m: set() for m, n in support.items() if n >= max(least, LEAST_PURITY * (n + clean[m]))}
+    for i, words in enumerate(toxic):
+        words = words.as_py()
         rare = sorted((zlib.crc32(w.encode()), w) for w in words if w not in common)
-        for m in found & texts.keys():
+        for m in {m for w in words for m in marks(w) if m in texts}:
             texts[m].add(next((key for key, w in rare if not w.startswith(m.rstrip("$"))), -1 - i))
     kept = {m: support[m] for m, different in texts.items() if len(different) >= max(least, support[m] / 2)}
     for m, n in kept.items():
@@ -225,7 +230,7 @@ def learn_markers(model: ToxicityModel, labelled: list[tuple[int, list[str]]]) -
         if not any(longer.startswith(m) and longer != m and kept[longer] >= 0.9 * n for longer in kept):
             model.markers[m] = math.log((clean[m] + 0.5) / (n + clean[m] + 1))
     model.heads = {m.rstrip("$")[:3] for m in model.markers}
-    missed = sum(found.isdisjoint(model.markers) for found in found_in)
+    missed = sum(model.innocence(words.as_py()) == 0 for words in toxic)
     model.unmarked = math.log1p(-(missed + 0.5) / (missed + n_clean + 1))
 
 
@@ -249,7 +254,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     sample = (documents.join(F.broadcast(chosen), "doc_id")     # at most fit_rows small rows
               .select("toxic", F.coalesce("text", F.lit("")).alias("text"))
               .mapInArrow(words, "toxic int, words array<string>").toArrow())
-    learn_markers(model, list(zip(sample["toxic"].to_pylist(), sample["words"].to_pylist(), strict=True)))
+    learn_markers(model, sample)
     return model
 
 
