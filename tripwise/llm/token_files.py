@@ -41,7 +41,8 @@ END_ID = 1
 BLOCK_IDS = 65_536
 MAGIC = b"IDPLANES"
 NO_DOC_ID = -2 ** 63        # stands for a NULL doc_id
-CACHED = 300_000            # words remembered by a worker
+RUN_BYTES = 12_000_000      # longer runs have fewer different words for their size
+CACHED = 600_000            # words remembered by a worker
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -116,7 +117,8 @@ def unpack_file(content: bytes) -> Iterator[tuple[int | None, int, bytes]]:
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that each different word is encoded once."""
+    """A tokenizer of lower-case words, with white space dropped and signs apart from
+    letters, so that each different word is encoded once."""
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs one task for each core
@@ -126,19 +128,25 @@ class WordTokenizer:
         self.encoded: dict[str, bytes] = {}
 
     def encode_run(self, texts: pa.Array) -> list[bytes]:
-        split = pc.split_pattern(texts, " ")
+        split = pc.ascii_split_whitespace(texts)
         sizes = split.value_lengths().to_numpy()
         pieces = split.flatten().dictionary_encode()
-        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        written = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # Commas and full stops are words of their own after letters. Python writes a
+        # capital sigma differently at the end of a word, so such words stay as they are.
+        bare = [w.rstrip(",.") for w in written]
+        ends = [w[len(b):] if b.isalpha() and "Σ" not in b else "" for w, b in zip(written, bare, strict=True)]
+        words = [b.lower() if b.isalpha() and "Σ" not in b else w for w, b in zip(written, bare, strict=True)]
         known = self.encoded
-        new = [w for w in words if w not in known]
+        asked = {*words, *ends}
+        new = [w for w in asked if w not in known]
         if len(known) + len(new) > CACHED:
             known.clear()
-            new = words
+            new = list(asked)
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             ids = e.ids
             known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        encoded = [known[w] for w in words]
+        encoded = [known[w] + known[end] if end else known[w] for w, end in zip(words, ends, strict=True)]
         counts = np.array([len(e) // 4 for e in encoded])
         word = pieces.indices.to_numpy()
         ids = copy_ranges(np.frombuffer(b"".join(encoded), "<u4"), counts, word)
@@ -157,7 +165,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
 
     Each document ends with ``end_id``. NULL counts as the empty text. NULL ids
     come first; rows that share an id are ordered by a hash of their text.
-    The tokenizer must drop white space.
+    The tokenizer must be of the kind that ``WordTokenizer`` describes.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -167,7 +175,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
         tokenizer = _tokenizer(content.value)
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())
-            for run in runs(batch.column(1)):
+            for run in runs(batch.column(1), RUN_BYTES):
                 for ids in tokenizer.encode_run(run):
                     yield next(doc_ids), ids + end
 
