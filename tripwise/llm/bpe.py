@@ -10,8 +10,8 @@ tried twice with the same token, so the work is linear in the text.
 
 Decoding copies byte ranges out of one table of all tokens, found by offset.
 
-``encoder`` and ``decoder`` read a byte-level BPE file of the tokenizers library
-and give functions from column to column. Ids are little-endian unsigned 32-bit
+``codec`` reads a byte-level BPE file of the tokenizers library and gives functions
+from column to column. Ids are little-endian unsigned 32-bit
 integers in a binary column.
 """
 
@@ -21,7 +21,7 @@ import json
 import os
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -240,9 +240,19 @@ def runs(texts: pa.Array, most: int = RUN_BYTES) -> Iterator[pa.Array]:
         at = to
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(content: str) -> Vocabulary:
-    return Vocabulary(content)
+class TokenizerFile:
+    """A tokenizer file as it is sent to workers, which parse it at first use.
+
+    A worker forgets it, with all words remembered, once its tasks no longer need it.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            self.content = f.read()
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(self.content)
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -250,33 +260,24 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _content(path: str) -> str:
-    with open(path, encoding="utf-8") as f:
-        return f.read()
-
+def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
+    """Two functions: from text to ids, and from ids to text, special tokens included.
 
-def encoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
-    """From text to ids; NULL counts as the empty text, which has no ids."""
-    content = spark.sparkContext.broadcast(_content(path))
+    NULL counts as the empty text, which has no ids.
+    """
+    shared = spark.sparkContext.broadcast(TokenizerFile(path))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(content.value)
+        vocabulary = shared.value.vocabulary
         return pa.array([ids for run in runs(texts.fill_null("")) for ids in vocabulary.encode_run(run)], pa.binary())
 
-    return encode
-
-
-def decoder(spark: SparkSession, path: str) -> Callable[[Column | str], Column]:
-    """From ids to text, special tokens included; NULL counts as no ids."""
-    content = spark.sparkContext.broadcast(_content(path))
-
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(content.value)
+        vocabulary = shared.value.vocabulary
         return pa.array([vocabulary.decode(x.as_py() or b"") for x in ids], pa.string())
 
-    return decode
+    return encode, decode
 
 
 def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
@@ -285,7 +286,7 @@ def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
     One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256. Only
     ``doc_id`` and ``text`` are read; repeated rows are encoded each for itself.
     """
-    encode, decode = encoder(documents.sparkSession, path), decoder(documents.sparkSession, path)
+    encode, decode = codec(documents.sparkSession, path)
     return (documents.select("doc_id", encode("text").alias("ids"))
             .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256")))
