@@ -29,6 +29,7 @@ from tripwise.sources.tables import read_table
 SIMILARITY = 0.8
 BAND_REGISTERS = 4      # a pair at 0.8 misses all 20 bands once in 36,000 times
 LEADERS = 3
+RUN_BYTES = 1_000_000   # texts signed at once; their points take up to 30 times as much memory
 
 
 def _text_id():
@@ -36,7 +37,7 @@ def _text_id():
 
 
 def _short_runs(texts: pa.Array) -> Iterator[pa.Array]:
-    for run in runs(texts):
+    for run in runs(texts, RUN_BYTES):
         for at in range(0, len(run), MOST_TEXTS):
             yield run.slice(at, MOST_TEXTS)
 
