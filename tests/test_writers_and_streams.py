@@ -4,6 +4,7 @@ and restart without losing or doubling rows."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -72,6 +73,31 @@ def test_landing_resumes_and_replaces_months(spark, sf0001):
     assert stored.where((F.col("service") == "green") & (F.col("year") == 2019)).select("month").distinct().count() == 12
 
 
+def test_landing_again_empties_months_without_rows(spark, sf0001):
+    target, frames = _split_tables(spark, sf0001)
+    month = "green_tripdata_2020-03.parquet"
+    for n, df in frames.items():
+        df.where(F.col("source_file") != month).write.parquet(os.path.join(target, f"{n}.parquet"))
+    emptied = jobs.canonical_trips(spark, target).count()
+    assert emptied < jobs.canonical_trips(spark, sf0001).count()
+
+    def march(store):
+        return read_store(spark, store).where("service = 'green' and year = 2020 and month = 3").count()
+
+    store = os.path.join(tempfile.mkdtemp(prefix="tripwise-test-"), "store")
+    land_monthly_files(load_sources(spark, sf0001), store, file_names=[month])
+    assert march(store) > 0
+    land_monthly_files(load_sources(spark, target), store, file_names=[month])
+    assert march(store) == 0
+
+    store = os.path.join(tempfile.mkdtemp(prefix="tripwise-test-"), "store")
+    first = jobs.store_trip_facts(spark, sf0001, store, services=("green",), first_year=2020, last_year=2020)
+    assert re.search(r"PartitionFilters: \[[^\]]*year", first._jdf.queryExecution().toString())
+    assert march(store) > 0
+    jobs.store_trip_facts(spark, target, store)
+    assert march(store) == 0 and read_store(spark, store).count() == emptied
+
+
 def _split_tables(spark, root):
     """A new data folder with the lookups copied; trip tables are written later."""
     target = tempfile.mkdtemp(prefix="tripwise-stream-src-")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tripwise.plans import business, distance, loading, models, network, operations, quality, temporal, zones
 from tripwise.session import new_output_dir
 from tripwise.sinks.csv import read_csv_report, write_csv_report
-from tripwise.sinks.store import land_monthly_files, store_coverage
+from tripwise.sinks.store import land_all_trips, land_monthly_files, store_coverage
+from tripwise.sinks.store import store_trip_facts as read_trip_facts
 from tripwise.sources import json_source
 from tripwise.sources.files import read_monthly_files
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, load_sources, table_path
-from tripwise.sources.trips import trip_facts
+from tripwise.sources.trips import CANONICAL_COLUMNS, trip_facts
 from tripwise.streaming import jobs as streams
 
 
@@ -117,6 +118,10 @@ def request_wait_profile(spark: SparkSession, root: str) -> DataFrame:
     return temporal.request_wait_profile(load_sources(spark, root).hvfhv)
 
 
+def fare_per_minute_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.fare_per_minute_by_hour(_trips(spark, root))
+
+
 def trip_duration_profile(spark: SparkSession, root: str) -> DataFrame:
     return temporal.trip_duration_profile(_trips(spark, root))
 
@@ -367,6 +372,18 @@ def ingest_monthly_files(spark: SparkSession, root: str, store: str | None = Non
     return store_coverage(spark, store, sources.files)
 
 
+def store_trip_facts(spark: SparkSession, root: str, store: str | None = None,
+                     services: tuple[str, ...] = ("green", "hvfhv"), first_year: int = 2019,
+                     last_year: int = 2022) -> DataFrame:
+    """Land all trips in the partitioned store and read the facts of the chosen
+    services and file years from it; other partitions are not read."""
+    store = store or new_output_dir(spark, "trip-store")
+    land_all_trips(load_sources(spark, root), store)
+    return (read_trip_facts(spark, store)
+            .where(F.col("service").isin(list(services)) & F.col("year").between(first_year, last_year))
+            .select(*CANONICAL_COLUMNS, "dropoff_ts", "fare"))
+
+
 # --- streams ----------------------------------------------------------------
 
 def stream_zone_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -260,6 +260,27 @@ FROM t GROUP BY service, year
 """
 
 
+def fare_per_minute_by_hour(trips: DataFrame, max_minutes: int = 1440) -> DataFrame:
+    """Fare per minute of trip time per service and pick-up hour, over trips with
+    a positive fare and a plausible duration: the mean over trips, and the pooled
+    rate, in which long trips weigh more."""
+    minutes = seconds_between("pickup_ts", "dropoff_ts") / 60
+    t = (trips.select("service", F.hour("pickup_ts").alias("hour"), "fare", minutes.alias("minutes"))
+         .where((F.col("fare") > 0) & ~F.isnan("fare") & (F.col("minutes") > 0) & (F.col("minutes") <= max_minutes)))
+    return t.groupBy("service", "hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(F.col("fare") / F.col("minutes")).alias("mean_fare_per_minute"),
+        (F.sum("fare") / F.sum("minutes")).alias("pooled_fare_per_minute"))
+
+
+FARE_PER_MINUTE_BY_HOUR_SQL = TRIP_FACTS_SQL + """
+, t AS (SELECT service, hour(pickup_ts)::INTEGER AS hour, fare,
+               date_diff('second', pickup_ts, dropoff_ts) / 60.0::DOUBLE AS minutes FROM trips)
+SELECT service, hour, COUNT(*) AS trips, AVG(fare / minutes) AS mean_fare_per_minute,
+       SUM(fare) / SUM(minutes) AS pooled_fare_per_minute
+FROM t WHERE fare > 0 AND NOT isnan(fare) AND minutes > 0 AND minutes <= 1440 GROUP BY service, hour
+"""
+
+
 def segment_by_hour(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> DataFrame:
     """Mix of clean trip segments by pick-up hour per service."""
     c = clean_trips(years(trips, first_year, last_year)).where(F.col("pickup_ts").isNotNull())

@@ -23,3 +23,10 @@ LANDED_ROWS_PER_FILE_SQL = TRIP_FACTS_SQL + """
 c AS (SELECT source_file, COUNT(*) AS rows FROM trips GROUP BY source_file)
 SELECT file_name, service, year, month, COALESCE(rows, 0) AS rows FROM m LEFT JOIN c ON c.source_file = m.file_name
 """
+
+# Facts read from the store with both services and the default years.
+STORE_TRIP_FACTS_SQL = TRIP_FACTS_SQL + """
+SELECT service, year, month, pickup_ts, request_ts, pickup_zone, dropoff_zone, distance_mi, source_file,
+       dropoff_ts, fare
+FROM trips WHERE year BETWEEN 2019 AND 2022
+"""

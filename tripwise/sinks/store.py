@@ -9,7 +9,9 @@ Landing is idempotent and resumable:
 
 * each batch of files is one Spark write with dynamic partition overwrite, so
   it replaces exactly the partitions of its files and nothing else, and a
-  failed batch leaves earlier partitions untouched;
+  failed batch leaves earlier partitions untouched. Every supplied month also
+  gets a marker row with nothing but its partition, as Spark would leave a
+  month that is now empty as it was; reading the store skips the markers;
 * after a batch commits, its file names are appended to a small log inside
   the store; a rerun skips logged files, so a stopped run resumes where it
   stopped, and a batch that committed but was not yet logged is simply
@@ -37,6 +39,28 @@ def store_rows(sources: TripSources) -> DataFrame:
     return wide.withColumn("year", file_year("source_file")).withColumn("month", file_month("source_file"))
 
 
+def _replace_months(rows: DataFrame, months: list[tuple[str, int, int]], store: str) -> None:
+    """Write ``rows``, and replace those ``months`` (service, year, month) even if they have none."""
+    markers = rows.sparkSession.createDataFrame(months, "service string, year int, month int")
+    (rows.unionByName(markers, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(store))
+
+
+def land_all_trips(sources: TripSources, store: str) -> None:
+    """Land every trip row, listed in the manifest or not, in place of what ``store`` held.
+
+    Months that the store has and the tables lack become empty. Rows whose file
+    name has no month share one partition, which is replaced when such rows come.
+    """
+    try:
+        # One row for each month of a service.
+        held = (sources.files.sparkSession.read.parquet(store).select(*PARTITION_COLUMNS)
+                .where("year is not null and month is not null").distinct().collect())
+    except AnalysisException:
+        held = []
+    _replace_months(store_rows(sources), [tuple(r) for r in held], store)
+
+
 def landed_files(spark: SparkSession, store: str) -> set[str]:
     """File names whose landing has committed (from the store's log)."""
     try:
@@ -71,9 +95,8 @@ def land_monthly_files(sources: TripSources, store: str, file_names: list[str] |
         batch = todo[i:i + batch_size]
         # A literal IN list (at most ``batch_size`` names) reaches the Parquet
         # scan, where row-group statistics on source_file skip other months.
-        part = rows.where(F.col("source_file").isin(batch))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).parquet(store))
+        months = sources.files.where(F.col("file_name").isin(batch)).select(*PARTITION_COLUMNS).distinct().collect()
+        _replace_months(rows.where(F.col("source_file").isin(batch)), [tuple(r) for r in months], store)
         spark.createDataFrame([(n,) for n in batch], "file_name string").write.mode("append").parquet(
             f"{store}/{LOG_DIR}")
         landed.extend(batch)
@@ -82,7 +105,8 @@ def land_monthly_files(sources: TripSources, store: str, file_names: list[str] |
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The landed rows; filters on service, year and month prune partitions."""
-    return spark.read.parquet(store)
+    # Markers of landed months have a year but no file name.
+    return spark.read.parquet(store).where("source_file is not null or year is null or month is null")
 
 
 def store_coverage(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
