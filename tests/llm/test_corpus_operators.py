@@ -263,6 +263,16 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
     assert near_dedup.near_duplicates(none).count() == near_dedup.drop_near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_of_a_bucket_are_all_found(spark, monkeypatch):
+    # All texts share one bucket, in which most are like one other text only.
+    monkeypatch.setattr(near_dedup, "band_keys", lambda texts: pa.array([[1]] * len(texts), pa.list_(pa.int64())))
+    monkeypatch.setattr(near_dedup, "BLOCK", 4, raising=False)
+    texts = [words(i, 100) for i in range(20)] + [words(99, 100) + f" end {i}" for i in range(15)]
+    rows = [(2 * i + more, text + " more" * more, "a") for i, text in enumerate(texts) for more in (0, 1)]
+    result = near_dedup.near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in result} == {i: min(i // 2 * 2, 40) for i, _, _ in rows}
+
+
 def test_components_of_long_and_wide_groups(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(159, 300), (500, 500)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -2,12 +2,13 @@
 
 1. Every text gets a signature (see ``bag_minhash``), cut into bands of four
    registers. Texts that agree in a band share a bucket.
-2. In a bucket, texts are compared with its leaders only, never all with all. Copies
-   of a text differ from it in different places, so the text that agrees with most
-   others lies in their middle; the texts that share most buckets lead.
-3. Each pair is compared by its shingles with their counts, and is linked from a
+2. First, the texts of a bucket are compared with its leaders only. Copies of a text
+   differ from it in different places, so the text that agrees with most others lies
+   in their middle; the texts that share most buckets lead. This connects most texts.
+3. Then all texts that share a bucket but are not connected yet are compared.
+4. Each pair is compared by its shingles with their counts, and is linked from a
    weighted Jaccard similarity of 0.8 on.
-4. Connected texts form a class. Identical texts are one text from the start.
+5. Connected texts form a class. Identical texts are one text from the start.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from tripwise.sources.tables import read_table
 SIMILARITY = 0.8
 BAND_REGISTERS = 4      # a pair at 0.8 misses all 20 bands once in 36,000 times
 LEADERS = 3
+BLOCK = 256             # texts of a bucket that a task pairs with as many others at once
 RUN_BYTES = 1_000_000   # texts signed at once; their points take up to 30 times as much memory
 
 
@@ -73,11 +75,20 @@ def similarity(left: bytes, right: bytes) -> float:
     return float(shared / max(1, n.sum() + m.sum() - shared))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text with the leaders of its buckets, from (text_id, bands)."""
+def bag_weight(bags: pa.Array) -> pa.Array:
+    """How many shingles each packed bag holds, repeated ones counted."""
+    return pa.array([int(np.frombuffer(x.as_py(), np.int64).reshape(2, -1)[1].sum()) for x in bags], pa.int64())
+
+
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """(bucket, text_id, size) of all buckets with several texts, from (text_id, bands)."""
     buckets = signed.select("text_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = buckets.join(shared, "bucket").checkpoint()
+    return buckets.join(shared, "bucket").checkpoint()
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text with the leaders of its buckets; a is the smaller id."""
     reach = members.groupBy("text_id").agg(F.sum("size").alias("reach"))
     # Order texts by how many others they share buckets with.
     members = members.join(reach, "text_id").select("bucket", F.struct("reach", "text_id").alias("text")).checkpoint()
@@ -85,16 +96,47 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     for _ in range(LEADERS):
         leaders = left.groupBy("bucket").agg(F.max("text").alias("leader"))
         led = left.join(leaders, "bucket").where("text < leader")
-        new = led.select(F.col("text.text_id").alias("a"), F.col("leader.text_id").alias("b"))
+        new = led.select(F.least("text.text_id", "leader.text_id").alias("a"),
+                         F.greatest("text.text_id", "leader.text_id").alias("b"))
         pairs = new if pairs is None else pairs.unionByName(new)
         left = led.select("bucket", "text")
     return pairs.distinct()
 
 
-def similar_texts(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between different texts that are at least so similar."""
+def open_pairs(members: DataFrame, components: DataFrame, weights: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of all texts that share a bucket but no component; a is the smaller id.
+
+    In each bucket, the texts outside its largest component meet all others. Both sides
+    are dealt to blocks, so that a large bucket is spread over many tasks. Bags whose
+    ``weights`` (text_id, weight) differ too much for a similarity of ``least`` are left out.
+    """
+    texts = (weights.join(components.withColumnRenamed("id", "text_id"), "text_id", "left")
+             .withColumn("component", F.coalesce("component", "text_id")))
+    placed = members.select("bucket", "text_id").join(texts, "text_id").checkpoint()
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    unresolved = (parts.groupBy("bucket")
+                  .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+                  .where("parts > 1")
+                  .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).alias("rows"),
+                          F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("columns")))
+    dealt = placed.join(unresolved, "bucket").withColumn("text", F.struct("text_id", "component", "weight"))
+    place = F.xxhash64("text_id")
+    every = dealt.select("bucket", "main", F.col("text").alias("x"), F.pmod(place, "rows").alias("row"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
+    loose = dealt.where("component != main").select(
+        "bucket", F.col("text").alias("y"), F.pmod(place, "columns").alias("column"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"))
+    return (every.join(loose, ["bucket", "row", "column"])
+            .where("x.component != y.component and (x.component = main or x.text_id < y.text_id)")
+            .where(F.least("x.weight", "y.weight") >= least * F.greatest("x.weight", "y.weight"))
+            .select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct())
+
+
+def text_components(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """(id, component) of all texts that are linked to others by a similarity of ``least`` or more."""
     bands = F.arrow_udf(band_keys, "array<long>")
     bags = F.arrow_udf(pack_bags, "binary")
+    weight = F.arrow_udf(bag_weight, "long")
 
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -102,16 +144,26 @@ def similar_texts(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     texts = documents.select(_text_id(), F.coalesce("text", F.lit("")).alias("text"))
     signed = texts.select("text_id", bands("text").alias("bands")).dropDuplicates(["text_id"])
-    pairs = candidate_pairs(signed).checkpoint()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct().checkpoint()
+    members = bucket_members(signed)
+    involved = members.select("text_id").distinct().checkpoint()
     blocks = block_count(involved.count())
-    # Most texts are in no pair; the filter keeps them out of the shuffle.
+    # Most texts share no bucket; the filter keeps them out of the shuffle.
     packed = (add_hits(texts, "text_id", blocks, build_filter(involved, "text_id", blocks), "hit").where("hit")
               .select("text_id", bags("text").alias("bag")).join(involved, "text_id", "left_semi")
               .dropDuplicates(["text_id"]).checkpoint())
-    return (pairs.join(packed.select(F.col("text_id").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(packed.select(F.col("text_id").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .where(compare("bag_a", "bag_b") >= least).select("a", "b"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(packed.select(F.col("text_id").alias("a"), F.col("bag").alias("bag_a")), "a")
+                .join(packed.select(F.col("text_id").alias("b"), F.col("bag").alias("bag_b")), "b")
+                .where(compare("bag_a", "bag_b") >= least).select("a", "b"))
+
+    led = leader_pairs(members).checkpoint()
+    components = connected_components(similar(led)).checkpoint()
+    rest = open_pairs(members, components, packed.select("text_id", weight("bag").alias("weight")), least)
+    links = similar(rest.join(led, ["a", "b"], "left_anti")).checkpoint()
+    if links.isEmpty():
+        return components
+    return connected_components(links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -123,7 +175,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     text. Texts without words are only like identical ones.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    components = connected_components(similar_texts(documents, least))
+    components = text_components(documents, least)
     rows = (documents.select("doc_id", _text_id()).withColumn("row", F.monotonically_increasing_id())
             .join(components.withColumnRenamed("id", "text_id"), "text_id", "left")
             .withColumn("component", F.coalesce("component", "text_id")).checkpoint())
