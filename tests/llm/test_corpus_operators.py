@@ -178,6 +178,18 @@ def test_toxicity_is_learned_and_restored(spark, none):
     assert len(scores) == len(ODD) and not any(r.predicted for r in scores)
 
 
+def test_all_disguises_are_decoded():
+    # Made up for the test: "blargh" and "zug" are the toxic words.
+    x = toxicity.letters("  blargh  zug  some  plain  text  " * 50).astype(int)
+    counts = np.bincount((x[:-2] * 27 + x[1:-1]) * 27 + x[2:], minlength=27 ** 3).reshape(27, 27, 27)
+    model = toxicity.ToxicityModel.of_letters(counts)
+    model.markers, model.heads, model.unmarked = {"blargh$": -5.0, "zug$": -5.0}, {"bla", "zug"}, -0.1
+    disguised = ["b_l_a_r_g_h", "b/l/a/r/g/h", "b,l,a,r,g,h", "b~l~a~r~g~h", "blaargh", "blar.gh", "some b  l  a  r  g  h text",
+                 "b\tl\ta\tr\tg\th", "some z u g text", "some\nblargh\ttext"]
+    scores = model.score_run(pa.array([*disguised, "some plain text", "", " "]))
+    assert [d for d, s in zip(disguised, scores) if s < 0.7] == [] and (scores[len(disguised):] < 0.5).all()
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://example.org/es/x", "HTTPS://A.EXAMPLE.ORG/en/12?q", "x://org", "x://org/",
             "http://badexample.org/es/", "http://m.site.com/de/1", "http://site.com/fr/#a", "a://b.com://c/de/", "http://com?x/de/"]

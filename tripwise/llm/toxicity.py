@@ -1,11 +1,11 @@
 """Toxicity scores for texts, also when toxic words are disguised.
 
 Words may be written with digits and signs for letters, with repeated letters, or
-letter by letter with spaces or dots between. This is treated as a noisy channel:
+letter by letter with white space or signs between. This is treated as a noisy channel:
 every observed sign has a few possible readings, each with a cost, which together
 form a lattice, and a character language model of the corpus picks the likeliest
-path through it (Viterbi decoding). A word of plain letters has one path only and
-needs no decoding.
+path through it (Viterbi decoding). A word of plain letters, none of them doubled,
+has one path only and needs no decoding.
 
 The restored text is scored with a short list of markers: words and word
 beginnings that occur in toxic texts and hardly in others. The markers are learned
@@ -52,9 +52,8 @@ SIGN_COST, DROP_COST, BREAK_COST, LOST_SIGN_COST = -1.5, -0.5, -2.0, -12.0
 SEPARATORS = set(" .,:;-_~*'\"/")
 
 LETTERS = 27                # a to z, and 0 for whatever is between words
-DISGUISED = re.compile(r"[^\W\d_][^\w\s]?[\d@$!|+(€*]|[\d@$!|+(€*][^\w\s]?[^\W\d_]|([^\W\d_])\1\1|(?:\b[^\W\d_][.*_-]){2}")
-REPEATED = re.compile(r"(.)\1\1")
-SPELLED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+DOUBLED = re.compile(r"(.)\1")
+SPELLED = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -139,12 +138,12 @@ class ToxicityModel:
         """The words of a piece without spaces, and those of its restored form."""
         bare = piece.lower()
         if bare.isalpha():
-            return [bare, *WORD.findall(self.restore(bare))] if REPEATED.search(bare) else [bare]
+            return [bare, *WORD.findall(self.restore(bare))] if DOUBLED.search(bare) else [bare]
         bare = bare.strip("\"'!.,;:?)*%#")
         if piece[:1] in READINGS and bare[:1] not in READINGS:
             bare = piece[0] + bare      # "!diot" begins with a letter, "idiot!" ends with none
         found = WORD.findall(bare)
-        return found + WORD.findall(self.restore(bare)) if DISGUISED.search(bare) else found
+        return found if bare.isalpha() and not DOUBLED.search(bare) else found + WORD.findall(self.restore(bare))
 
     def innocence(self, words: list[str]) -> float:
         """Sum of the log-probabilities that the markers among the words mean nothing."""
@@ -166,7 +165,7 @@ class ToxicityModel:
 
     def score_run(self, texts: pa.Array) -> np.ndarray:
         """Scores of texts without NULLs; each different piece is judged once."""
-        split = pc.split_pattern(texts, " ")
+        split = pc.utf8_split_whitespace(texts)
         sizes = split.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
         pieces = split.flatten().dictionary_encode()
@@ -175,12 +174,12 @@ class ToxicityModel:
         # Texts that spell a word letter by letter have single signs in a row.
         single = np.array([len(w) == 1 for w in words])[word]
         row = single.copy()
-        for step in (1, 2, 3):
+        for step in (1, 2):
             row[:-step] &= single[step:]
             row[-step:] = False
         for i in np.flatnonzero(np.logical_or.reduceat(row, starts)):
             for m in SPELLED.finditer(texts[int(i)].as_py()):
-                total[i] += self.innocence(WORD.findall(self.restore(m[0])))
+                total[i] += self.innocence(WORD.findall(self.restore(" ".join(m[0].split()))))
         return -np.expm1(total + self.unmarked)
 
 
@@ -246,7 +245,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({w for piece in set(text.split(" ")) for w in model.words(piece)})
+            found = [sorted({w for piece in set(text.split()) for w in model.words(piece)})
                      for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(found, pa.list_(pa.string()))],
                                              ["toxic", "words"])
