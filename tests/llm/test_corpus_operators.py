@@ -317,11 +317,12 @@ def test_language_model_prefers_real_order(spark, odd, none):
     cycle = words(11, 40).split()
     texts = [" ".join((cycle * 4)[i % 40:i % 40 + 80]) for i in range(400)]
     documents = table(spark, [(i, t, "a") for i, t in enumerate(texts)])
-    model = pseudo_likelihood.fit_masked_model(documents, rounds=4)
+    model = pseudo_likelihood.fit_masked_model(documents)
     rng = random.Random(12)
     mixed_up = [" ".join(rng.sample(t.split(), 80)) for t in texts[:50]]
     real, wrong = (model.score_run(pa.array(x))[1] for x in (texts[:50], mixed_up))
     assert (real > wrong).all()
+    assert real.mean() / 80 > -0.1      # the next word is certain, so training must get close to 0
     rows = pseudo_likelihood.score_documents(odd, model).collect()
     assert len(rows) == len(ODD)
     assert all((r.mean_log_likelihood is None) == (r.n_words == 0) for r in rows)

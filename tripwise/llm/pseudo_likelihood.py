@@ -8,7 +8,9 @@ Words are numbered by a hash. The most frequent ones have a class each, the othe
 share classes. A small network predicts the class from both sides, and the word counts
 of the whole corpus give the probability of the word within its class. The network is
 trained on all documents: in every round each task starts from the same weights,
-learns from one word in eight of its texts, and the weights of all tasks are averaged.
+learns from every word of its texts, and the weights of all tasks are averaged. Rounds
+go on until texts that were kept aside are no longer predicted better; a last round
+takes in these texts too.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ CLASSES = 128
 OUTSIDE = CLASSES - 1   # what lies before and after a text
 SIDE = 2                # words on either side
 WIDTH = 32              # of the hidden layer
-ROUNDS = 2
-HIDDEN_SHARE = 8        # one word in so many is learned from in a round
+UNSEEN = 50             # one text in so many is kept aside to see when to stop
+SETTLED = 0.005         # gain in a word's mean log-probability that calls for another round
 BATCH = 4096
 RATE = 0.1
 
@@ -42,12 +44,14 @@ class MaskedModel:
     """Class of each word, its log-probability within the class, and the network.
 
     ``weights`` has rows of ``WIDTH``: for each place of the window one for each class
-    that may stand there, then one for each class that may be predicted.
+    that may stand there, then one for each class that may be predicted. ``squares``
+    sums up how much each weight has moved.
     """
 
     word_class: np.ndarray
     in_class: np.ndarray
     weights: np.ndarray
+    squares: np.ndarray
 
     @classmethod
     def of_counts(cls, counts: np.ndarray) -> MaskedModel:
@@ -57,7 +61,8 @@ class MaskedModel:
         smooth = counts + 0.5
         in_class = np.log(smooth / np.bincount(word_class, smooth, CLASSES)[word_class])
         start = np.random.default_rng(0).normal(0, 0.1, ((2 * SIDE + 1) * CLASSES, WIDTH))
-        return cls(word_class, in_class.astype(np.float32), start.astype(np.float32))
+        return cls(word_class, in_class.astype(np.float32), start.astype(np.float32),
+                   np.zeros(start.shape, np.float32))
 
     def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text number, word, class and surrounding classes of all words."""
@@ -83,7 +88,7 @@ class MaskedModel:
         """
         return hidden @ self.weights[2 * SIDE * CLASSES:].T
 
-    def learn(self, target: np.ndarray, around: np.ndarray, squares: np.ndarray) -> None:
+    def learn(self, target: np.ndarray, around: np.ndarray) -> None:
         """One step of gradient descent, slower for weights that have moved much (Adagrad)."""
         hidden = self.hidden(around)
         error = np.exp(self.class_scores(hidden))
@@ -97,8 +102,8 @@ class MaskedModel:
             chosen[around[:, place], np.arange(len(target))] = 1
             slope[place * CLASSES:(place + 1) * CLASSES] = chosen @ back
         slope /= len(target)
-        squares += slope * slope
-        self.weights -= RATE * slope / (np.sqrt(squares) + 1e-6)
+        self.squares += slope * slope
+        self.weights -= RATE * slope / (np.sqrt(self.squares) + 1e-6)
 
     def score_run(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of words and summed log-probability of each text."""
@@ -133,20 +138,20 @@ def train_round(texts: DataFrame, model: MaskedModel, turn: int) -> None:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own = MaskedModel(start.word_class, start.in_class, start.weights.copy())
-        squares, seen = np.zeros_like(own.weights), 0
+        own = MaskedModel(start.word_class, start.in_class, start.weights.copy(), start.squares.copy())
+        seen = 0
         for batch in batches:
             for run in runs(batch.column(0)):
                 _, word, target, around = own.windows(run)
-                chosen = np.random.default_rng((turn, len(word))).permutation(len(word))[:-(-len(word) // HIDDEN_SHARE)]
+                chosen = np.random.default_rng((turn, len(word))).permutation(len(word))
                 for at in range(0, len(chosen), BATCH):
                     part = chosen[at:at + BATCH]
-                    own.learn(target[part], around[part], squares)
+                    own.learn(target[part], around[part])
                 seen += len(chosen)
         if seen:
             yield pa.RecordBatch.from_pydict({
                 "row": np.arange(len(own.weights)), "seen": np.full(len(own.weights), float(seen)),
-                "weights": pa.array(list(own.weights), pa.list_(pa.float32()))})
+                "weights": pa.array(list(np.hstack([own.weights, own.squares])), pa.list_(pa.float32()))})
 
     def average(rows: pa.Table) -> pa.Table:
         seen = rows["seen"].to_numpy()
@@ -158,15 +163,32 @@ def train_round(texts: DataFrame, model: MaskedModel, turn: int) -> None:
     found = (texts.mapInArrow(train, "row long, seen double, weights array<float>")
              .groupBy("row").applyInArrow(average, "row long, weights array<float>").toArrow())
     if len(found):
-        model.weights[found["row"].to_numpy()] = np.stack(found["weights"].to_numpy())
+        order = np.argsort(found["row"].to_numpy())
+        model.weights, model.squares = np.hsplit(np.stack(found["weights"].to_numpy())[order], 2)
+    shared.unpersist()
 
 
-def fit_masked_model(documents: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
-    """Count the words of all documents and train the network on them."""
+def mean_score(texts: DataFrame, model: MaskedModel) -> float | None:
+    """Mean log-probability of all words; None without words."""
+    scores = score_documents(texts.withColumn("doc_id", F.lit(0)), model)
+    return scores.agg(F.sum("log_likelihood") / F.nullif(F.sum("n_words"), F.lit(0))).first()[0]
+
+
+def fit_masked_model(documents: DataFrame) -> MaskedModel:
+    """Count the words of all documents and train the network on them until it has settled."""
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
     model = MaskedModel.of_counts(count_words(texts))
-    for turn in range(rounds):
-        train_round(texts, model, turn)
+    aside = F.pmod(F.xxhash64("text"), F.lit(UNSEEN)) == 0
+    judged = texts.where(aside)
+    score = mean_score(judged, model)
+    if score is None:       # too few texts to keep any aside
+        judged, score = texts, mean_score(texts, model)
+    turn, gain = 0, SETTLED
+    while score is not None and gain >= SETTLED:
+        train_round(texts.where(~aside), model, turn)
+        new = mean_score(judged, model)
+        turn, gain, score = turn + 1, new - score, new
+    train_round(texts, model, turn)
     return model
 
 
