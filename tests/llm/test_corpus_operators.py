@@ -312,6 +312,16 @@ def test_anchors_do_not_depend_on_their_surroundings():
     assert [len(f) for f in fingerprints.fingerprints(["", "short"])] == [0, 1]
 
 
+def test_short_and_much_edited_texts_share_anchors():
+    for seed in range(200):
+        text = words(seed, 40)[:120]
+        own, half = fingerprints.fingerprints([text, text[:60] + words(seed + 1000, 40)[:60]])
+        assert fingerprints.likeness(own, half, 120) > 0
+    text = words(3, 1000)
+    edited = "".join(text[i:i + 59] + "#" for i in range(0, len(text), 60))    # no 71 characters are left alone
+    assert fingerprints.likeness(*fingerprints.fingerprints([text, edited]), len(text)) > 0.3
+
+
 def test_language_model_prefers_real_order(spark, odd, none):
     # A made-up language in which each word is followed by the next of a fixed cycle.
     cycle = words(11, 40).split()

@@ -23,7 +23,7 @@ from tripwise.llm.bag_minhash import mix
 from tripwise.sources.tables import read_table
 
 PIECE = 8
-PIECES = 64                         # in a passage; both must be powers of two
+PIECES = 16                         # in a passage; both must be powers of two
 PASSAGE = PIECE + PIECES - 1
 MOVED = 0.25                        # of the longer text: how far a shared anchor may have moved
 RUN_CHARS = 1_000_000
