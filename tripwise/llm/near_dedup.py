@@ -2,13 +2,10 @@
 
 1. Every text gets a signature (see ``bag_minhash``), cut into bands of four
    registers. Texts that agree in a band share a bucket.
-2. First, the texts of a bucket are compared with its leaders only. Copies of a text
-   differ from it in different places, so the text that agrees with most others lies
-   in their middle; the texts that share most buckets lead. This connects most texts.
-3. Then all texts that share a bucket but are not connected yet are compared.
-4. Each pair is compared by its shingles with their counts, and is linked from a
-   weighted Jaccard similarity of 0.8 on.
-5. Connected texts form a class. Identical texts are one text from the start.
+2. Texts connected by buckets form a group. Within it, the shingles of all texts are
+   compared with their counts (see ``set_links``), and texts are linked from a weighted
+   Jaccard similarity of 0.8 on. No pairs of texts leave a task unless they connect.
+3. Connected texts form a class. Identical texts are one text from the start.
 """
 
 from __future__ import annotations
@@ -23,14 +20,12 @@ from pyspark.sql import functions as F
 from tripwise.llm.bag_minhash import MOST_TEXTS, mix, shingle_bags, signatures
 from tripwise.llm.bloom import add_hits, block_count, build_filter
 from tripwise.llm.bpe import runs
-from tripwise.llm.components import connected_components
+from tripwise.llm.set_links import candidate_groups, connect_sets
 from tripwise.session import ensure_checkpoint_dir
 from tripwise.sources.tables import read_table
 
-SIMILARITY = 0.8
+PERCENT = 80            # weighted Jaccard similarity from which texts are linked
 BAND_REGISTERS = 4      # a pair at 0.8 misses all 20 bands once in 36,000 times
-LEADERS = 3
-BLOCK = 256             # texts of a bucket that a task pairs with as many others at once
 RUN_BYTES = 1_000_000   # texts signed at once; their points take up to 30 times as much memory
 
 
@@ -58,115 +53,38 @@ def band_keys(texts: pa.Array) -> pa.Array:
 
 
 def pack_bags(texts: pa.Array) -> pa.Array:
-    """The shingles of each text in order, then their counts, as 64-bit numbers."""
+    """The shingles of each text as different 64-bit numbers, a repeated shingle as often as it occurs.
+
+    The plain Jaccard similarity of these sets is the weighted one of the bags.
+    """
     found = []
     for run in _short_runs(texts):
         text, shingle, weight = shingle_bags(run)
-        ends = np.searchsorted(text, np.arange(len(run) + 1))
-        found += [shingle[a:b].tobytes() + weight[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        shingle = np.repeat(shingle, weight)
+        element = np.where(copy == 0, shingle, mix(shingle ^ mix(copy.astype(np.uint64))))
+        ends = np.searchsorted(np.repeat(text, weight), np.arange(len(run) + 1))
+        found += [element[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
     return pa.array(found, pa.binary())
 
 
-def similarity(left: bytes, right: bytes) -> float:
-    """Weighted Jaccard similarity of two packed bags."""
-    (a, n), (b, m) = (np.frombuffer(x, np.int64).reshape(2, -1) for x in (left, right))
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
-    return float(shared / max(1, n.sum() + m.sum() - shared))
-
-
-def bag_weight(bags: pa.Array) -> pa.Array:
-    """How many shingles each packed bag holds, repeated ones counted."""
-    return pa.array([int(np.frombuffer(x.as_py(), np.int64).reshape(2, -1)[1].sum()) for x in bags], pa.int64())
-
-
-def bucket_members(signed: DataFrame) -> DataFrame:
-    """(bucket, text_id, size) of all buckets with several texts, from (text_id, bands)."""
-    buckets = signed.select("text_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return buckets.join(shared, "bucket").checkpoint()
-
-
-def leader_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text with the leaders of its buckets; a is the smaller id."""
-    reach = members.groupBy("text_id").agg(F.sum("size").alias("reach"))
-    # Order texts by how many others they share buckets with.
-    members = members.join(reach, "text_id").select("bucket", F.struct("reach", "text_id").alias("text")).checkpoint()
-    pairs, left = None, members
-    for _ in range(LEADERS):
-        leaders = left.groupBy("bucket").agg(F.max("text").alias("leader"))
-        led = left.join(leaders, "bucket").where("text < leader")
-        new = led.select(F.least("text.text_id", "leader.text_id").alias("a"),
-                         F.greatest("text.text_id", "leader.text_id").alias("b"))
-        pairs = new if pairs is None else pairs.unionByName(new)
-        left = led.select("bucket", "text")
-    return pairs.distinct()
-
-
-def open_pairs(members: DataFrame, components: DataFrame, weights: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of all texts that share a bucket but no component; a is the smaller id.
-
-    In each bucket, the texts outside its largest component meet all others. Both sides
-    are dealt to blocks, so that a large bucket is spread over many tasks. Bags whose
-    ``weights`` (text_id, weight) differ too much for a similarity of ``least`` are left out.
-    """
-    texts = (weights.join(components.withColumnRenamed("id", "text_id"), "text_id", "left")
-             .withColumn("component", F.coalesce("component", "text_id")))
-    placed = members.select("bucket", "text_id").join(texts, "text_id").checkpoint()
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    unresolved = (parts.groupBy("bucket")
-                  .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-                  .where("parts > 1")
-                  .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).alias("rows"),
-                          F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("columns")))
-    dealt = placed.join(unresolved, "bucket").withColumn("text", F.struct("text_id", "component", "weight"))
-    place = F.xxhash64("text_id")
-    every = dealt.select("bucket", "main", F.col("text").alias("x"), F.pmod(place, "rows").alias("row"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
-    loose = dealt.where("component != main").select(
-        "bucket", F.col("text").alias("y"), F.pmod(place, "columns").alias("column"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"))
-    return (every.join(loose, ["bucket", "row", "column"])
-            .where("x.component != y.component and (x.component = main or x.text_id < y.text_id)")
-            .where(F.least("x.weight", "y.weight") >= least * F.greatest("x.weight", "y.weight"))
-            .select(F.least("x.text_id", "y.text_id").alias("a"), F.greatest("x.text_id", "y.text_id").alias("b")).distinct())
-
-
-def text_components(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """(id, component) of all texts that are linked to others by a similarity of ``least`` or more."""
+def text_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(id, component) of all texts that are linked to others by a similarity of ``percent`` or more."""
     bands = F.arrow_udf(band_keys, "array<long>")
     bags = F.arrow_udf(pack_bags, "binary")
-    weight = F.arrow_udf(bag_weight, "long")
-
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.float64())
-
     texts = documents.select(_text_id(), F.coalesce("text", F.lit("")).alias("text"))
-    signed = texts.select("text_id", bands("text").alias("bands")).dropDuplicates(["text_id"])
-    members = bucket_members(signed)
-    involved = members.select("text_id").distinct().checkpoint()
-    blocks = block_count(involved.count())
+    signed = texts.select(F.col("text_id").alias("id"), bands("text").alias("bands")).dropDuplicates(["id"])
+    groups = candidate_groups(signed.select("id", F.explode("bands").alias("bucket")).checkpoint())
+    groups = groups.withColumnRenamed("id", "text_id")
+    blocks = block_count(groups.count())
     # Most texts share no bucket; the filter keeps them out of the shuffle.
-    packed = (add_hits(texts, "text_id", blocks, build_filter(involved, "text_id", blocks), "hit").where("hit")
-              .select("text_id", bags("text").alias("bag")).join(involved, "text_id", "left_semi")
-              .dropDuplicates(["text_id"]).checkpoint())
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(packed.select(F.col("text_id").alias("a"), F.col("bag").alias("bag_a")), "a")
-                .join(packed.select(F.col("text_id").alias("b"), F.col("bag").alias("bag_b")), "b")
-                .where(compare("bag_a", "bag_b") >= least).select("a", "b"))
-
-    led = leader_pairs(members).checkpoint()
-    components = connected_components(similar(led)).checkpoint()
-    rest = open_pairs(members, components, packed.select("text_id", weight("bag").alias("weight")), least)
-    links = similar(rest.join(led, ["a", "b"], "left_anti")).checkpoint()
-    if links.isEmpty():
-        return components
-    return connected_components(links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    packed = (add_hits(texts, "text_id", blocks, build_filter(groups, "text_id", blocks), "hit").where("hit")
+              .select("text_id", bags("text").alias("elements")).dropDuplicates(["text_id"])
+              .join(groups, "text_id").select("group", F.col("text_id").alias("id"), "weight", "elements").checkpoint())
+    return connect_sets(packed, percent)
 
 
-def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, class_id, class_size, kept (and its text_id).
 
     Documents of a class are linked by pairs of similar texts. The class is named for
@@ -175,25 +93,26 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     text. Texts without words are only like identical ones.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    components = text_components(documents, least)
+    components = text_components(documents, percent).checkpoint()
     rows = (documents.select("doc_id", _text_id()).withColumn("row", F.monotonically_increasing_id())
             .join(components.withColumnRenamed("id", "text_id"), "text_id", "left")
             .withColumn("component", F.coalesce("component", "text_id")).checkpoint())
+    # Once the classes are stored, Spark can split a large one in the join.
     classes = rows.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
-        F.count(F.lit(1)).alias("class_size"))
+        F.count(F.lit(1)).alias("class_size")).checkpoint()
     return rows.join(classes, "component").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_id")
 
 
-def drop_near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one document of each class, all columns kept.
 
     Rows that agree in doc_id and text count as one document. Only rows that may have
     to go are shuffled.
     """
-    dropped = (near_duplicates(documents, least).groupBy(F.struct("doc_id", "text_id").alias("key"))
+    dropped = (near_duplicates(documents, percent).groupBy(F.struct("doc_id", "text_id").alias("key"))
                .agg(F.max("kept").alias("kept")).where("not kept").select("key").checkpoint())
     whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
                              F.struct("doc_id", _text_id()).alias("key"))
