@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripwise.llm import (bag_minhash, bpe, exact_dedup, fingerprints, mixing, near_dedup, preferences,
-                          pseudo_likelihood, token_files, toxicity, url_rules)
+                          pseudo_likelihood, set_links, token_files, toxicity, url_rules)
 from tripwise.llm.components import connected_components
 
 # Extra columns have the names that the operators use inside.
@@ -104,6 +104,16 @@ def test_token_files_round_trip(spark, odd, none, out_dir):
     assert token_files.read_token_files(spark, out_dir + "-empty").count() == 0
 
 
+def test_words_that_end_in_a_mark_when_lower_case():
+    path = bpe.tokenizer_path(token_files.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("aBİıΣσé\u0307\u0301,. ,.") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    ids = token_files.TokenizerFile(path).tokenizer.encode_run(pa.array(texts + ["ALİ, x.", "AL\u0130."]))
+    for text, found in zip(texts + ["ALİ, x.", "AL\u0130."], ids, strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_blocks_round_trip():
     ids = np.random.default_rng(0).integers(0, 2 ** 32, 100_000, dtype=np.uint32)
     assert (token_files.unpack_block(token_files.pack_block(ids), 0) == ids).all()
@@ -278,7 +288,7 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
 def test_near_duplicates_of_a_bucket_are_all_found(spark, monkeypatch):
     # All texts share one bucket, in which most are like one other text only.
     monkeypatch.setattr(near_dedup, "band_keys", lambda texts: pa.array([[1]] * len(texts), pa.list_(pa.int64())))
-    monkeypatch.setattr(near_dedup, "BLOCK", 4, raising=False)
+    monkeypatch.setattr(set_links, "BLOCK_SETS", 4)
     texts = [words(i, 100) for i in range(20)] + [words(99, 100) + f" end {i}" for i in range(15)]
     rows = [(2 * i + more, text + " more" * more, "a") for i, text in enumerate(texts) for more in (0, 1)]
     result = near_dedup.near_duplicates(table(spark, rows)).collect()

@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,9 @@ END_ID = 1
 BLOCK_IDS = 65_536
 MAGIC = b"IDPLANES"
 NO_DOC_ID = -2 ** 63        # stands for a NULL doc_id
-RUN_BYTES = 12_000_000      # longer runs have fewer different words for their size
-CACHED = 600_000            # words remembered by a worker
+FILE_BYTES = 32_000_000     # of text for each file
+RUN_BYTES = 8_000_000       # longer runs have fewer different words for their size
+CACHED = 300_000            # words remembered by a worker
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -127,26 +128,31 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.encoded: dict[str, bytes] = {}
 
+    def encode_words(self, written: list[str]) -> list[bytes]:
+        # Commas and full stops are words of their own after letters. Python writes a
+        # capital sigma differently at the end of a word, and a lower-case word may end
+        # in a mark that the library joins to the sign after it; such words stay as they are.
+        bare = [w.rstrip(",.") for w in written]
+        low = [b.lower() if b.isalpha() and "Σ" not in b else "" for b in bare]
+        split = [w[-1:].isalpha() for w in low]
+        ends = [w[len(b):] if s else "" for w, b, s in zip(written, bare, split, strict=True)]
+        words = [b if s else w for w, b, s in zip(written, low, split, strict=True)]
+        asked = list({*words, *ends})
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
+        found = {word: struct.pack(f"<{len(i)}I", *i) for word, i in zip(asked, ids, strict=True)}
+        return [found[w] + found[end] for w, end in zip(words, ends, strict=True)]
+
     def encode_run(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         sizes = split.value_lengths().to_numpy()
         pieces = split.flatten().dictionary_encode()
-        written = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        # Commas and full stops are words of their own after letters. Python writes a
-        # capital sigma differently at the end of a word, so such words stay as they are.
-        bare = [w.rstrip(",.") for w in written]
-        ends = [w[len(b):] if b.isalpha() and "Σ" not in b else "" for w, b in zip(written, bare, strict=True)]
-        words = [b.lower() if b.isalpha() and "Σ" not in b else w for w, b in zip(written, bare, strict=True)]
-        known = self.encoded
-        asked = {*words, *ends}
-        new = [w for w in asked if w not in known]
-        if len(known) + len(new) > CACHED:
-            known.clear()
-            new = list(asked)
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = e.ids
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        encoded = [known[w] + known[end] if end else known[w] for w, end in zip(words, ends, strict=True)]
+        written = pieces.dictionary.to_pylist()
+        new = [w for w in written if w not in self.encoded]
+        if len(self.encoded) + len(new) > CACHED:
+            self.encoded.clear()
+            new = written
+        self.encoded.update(zip(new, self.encode_words(new), strict=True))
+        encoded = [self.encoded[w] for w in written]
         counts = np.array([len(e) // 4 for e in encoded])
         word = pieces.indices.to_numpy()
         ids = copy_ranges(np.frombuffer(b"".join(encoded), "<u4"), counts, word)
@@ -155,9 +161,16 @@ class WordTokenizer:
         return [ids[e - n:e].tobytes() for e, n in zip(ends.tolist(), per_text.tolist(), strict=True)]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(content: str) -> WordTokenizer:
-    return WordTokenizer(content)
+class TokenizerFile:
+    """A tokenizer file as it is sent to workers, which forget it once their tasks no longer need it."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            self.content = f.read()
+
+    @cached_property
+    def tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self.content)
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> None:
@@ -167,12 +180,12 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     come first; rows that share an id are ordered by a hash of their text.
     The tokenizer must be of the kind that ``WordTokenizer`` describes.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        content = documents.sparkSession.sparkContext.broadcast(f.read())
+    shared = documents.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer_file))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     end = struct.pack("<I", end_id)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        tokenizer = _tokenizer(content.value)
+        tokenizer = shared.value.tokenizer
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())
             for run in runs(batch.column(1), RUN_BYTES):
@@ -185,7 +198,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
 
     (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
      .withColumn("tie", F.xxhash64("text"))
-     .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+     .repartitionByRange(size // FILE_BYTES + 1, "doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
      .mapInArrow(pack, "line binary")
      # The text writer copies the bytes of a string as they are.
      .select(F.col("line").cast("string")).write.text(folder))
