@@ -13,9 +13,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripwise.llm import (bag_minhash, bpe, exact_dedup, fingerprints, mixing, near_dedup, preferences,
+from tripwise.llm import (bag_minhash, bpe, components, exact_dedup, fingerprints, mixing, near_dedup, preferences,
                           pseudo_likelihood, set_links, token_files, toxicity, url_rules)
-from tripwise.llm.components import connected_components
 
 # Extra columns have the names that the operators use inside.
 SCHEMA = ("doc_id long, text string, source string, sha string, row int, key string, hit boolean, copies int, "
@@ -295,9 +294,11 @@ def test_near_duplicates_of_a_bucket_are_all_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in result} == {i: min(i // 2 * 2, 40) for i, _, _ in rows}
 
 
-def test_components_of_long_and_wide_groups(spark):
+@pytest.mark.parametrize("at_once", [1_000_000, 0])
+def test_components_of_long_and_wide_groups(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "TASK_LINKS", at_once)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(159, 300), (500, 500)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.id: r.component for r in found} == {i: 0 for i in range(61)} | {i: 100 for i in [*range(100, 160), 300]}
 
 
