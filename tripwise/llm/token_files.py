@@ -42,8 +42,8 @@ BLOCK_IDS = 65_536
 MAGIC = b"IDPLANES"
 NO_DOC_ID = -2 ** 63        # stands for a NULL doc_id
 FILE_BYTES = 32_000_000     # of text for each file
-RUN_BYTES = 8_000_000       # longer runs have fewer different words for their size
-CACHED = 300_000            # words remembered by a worker
+RUN_BYTES = 16_000_000      # longer runs have fewer different words for their size
+WORDS_AT_ONCE = 1000
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -119,46 +119,54 @@ def unpack_file(content: bytes) -> Iterator[tuple[int | None, int, bytes]]:
 
 class WordTokenizer:
     """A tokenizer of lower-case words, with white space dropped and signs apart from
-    letters, so that each different word is encoded once."""
+    letters, so that each different word of a run of texts is encoded once.
+
+    Words of letters are encoded many at a time, with commas between them.
+    """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs one task for each core
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.encoded: dict[str, bytes] = {}
+        (self.comma,) = self.tokenizer.encode(",", add_special_tokens=False).ids
 
-    def encode_words(self, written: list[str]) -> list[bytes]:
-        # Commas and full stops are words of their own after letters. Python writes a
-        # capital sigma differently at the end of a word, and a lower-case word may end
-        # in a mark that the library joins to the sign after it; such words stay as they are.
-        bare = [w.rstrip(",.") for w in written]
-        low = [b.lower() if b.isalpha() and "Σ" not in b else "" for b in bare]
-        split = [w[-1:].isalpha() for w in low]
-        ends = [w[len(b):] if s else "" for w, b, s in zip(written, bare, split, strict=True)]
-        words = [b if s else w for w, b, s in zip(written, low, split, strict=True)]
-        asked = list({*words, *ends})
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
-        found = {word: struct.pack(f"<{len(i)}I", *i) for word, i in zip(asked, ids, strict=True)}
-        return [found[w] + found[end] for w, end in zip(words, ends, strict=True)]
+    def encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each has."""
+        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate([*found, np.empty(0, "<u4")]), np.array([len(f) for f in found], np.int64)
 
     def encode_run(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
-        sizes = split.value_lengths().to_numpy()
         pieces = split.flatten().dictionary_encode()
         written = pieces.dictionary.to_pylist()
-        new = [w for w in written if w not in self.encoded]
-        if len(self.encoded) + len(new) > CACHED:
-            self.encoded.clear()
-            new = written
-        self.encoded.update(zip(new, self.encode_words(new), strict=True))
-        encoded = [self.encoded[w] for w in written]
-        counts = np.array([len(e) // 4 for e in encoded])
+        # Commas and full stops are words of their own after letters. But a lower-case word may end
+        # in a mark that joins the sign after it, and Python writes a capital sigma differently at
+        # the end of a word. Such words are encoded as they are written.
+        bare = [w.rstrip(",.") for w in written]
+        low = [b.lower() if b.isalpha() and "Σ" not in b else "" for b in bare]
+        plain = np.array([w[-1:].isalpha() for w in low])
+        number = {w: i for i, w in enumerate({w for w, p in zip(low, plain, strict=True) if p})}
+        letters = list(number)
+        joined, _ = self.encode_each([",".join(letters[i:i + WORDS_AT_ONCE]) + "," for i in range(0, len(letters), WORDS_AT_ONCE)])
+        commas = np.flatnonzero(joined == self.comma)
+        # Each word, then its comma, then all other pieces are ranges of ids.
+        sizes = np.ones(2 * len(commas), np.int64)
+        sizes[::2] = np.diff(commas, prepend=-1) - 1
+        others = ["", *{w if not p else w[len(b):] for w, b, p in zip(written, bare, plain, strict=True)}]
+        place = {w: len(sizes) + i for i, w in enumerate(others)}
+        other_ids, other_sizes = self.encode_each(others)
+        ids, sizes = np.concatenate([joined, other_ids]), np.concatenate([sizes, other_sizes])
+        ranges = np.empty((len(written), 2), np.int64)
+        ranges[plain, 0] = [2 * number[w] for w, p in zip(low, plain, strict=True) if p]
+        ranges[~plain, 0] = place[""]
+        ranges[:, 1] = [place[w[len(b):] if p else w] for w, b, p in zip(written, bare, plain, strict=True)]
         word = pieces.indices.to_numpy()
-        ids = copy_ranges(np.frombuffer(b"".join(encoded), "<u4"), counts, word)
-        per_text = np.add.reduceat(counts[word], np.cumsum(sizes) - sizes)
+        encoded = copy_ranges(ids, sizes, ranges[word].ravel())
+        lengths = split.value_lengths().to_numpy()
+        per_text = np.add.reduceat(sizes[ranges].sum(axis=1)[word], np.cumsum(lengths) - lengths)
         ends = np.cumsum(per_text)
-        return [ids[e - n:e].tobytes() for e, n in zip(ends.tolist(), per_text.tolist(), strict=True)]
+        return [encoded[e - n:e].tobytes() for e, n in zip(ends.tolist(), per_text.tolist(), strict=True)]
 
 
 class TokenizerFile:
