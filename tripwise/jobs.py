@@ -13,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.plans import business, distance, loading, models, network, operations, quality, temporal, zones
+from tripwise.plans import (breaks, business, comparison, distance, fleet, loading, models, network, operations, quality,
+                            summaries, temporal, zones)
 from tripwise.session import new_output_dir
 from tripwise.sinks.csv import read_csv_report, write_csv_report
 from tripwise.sinks.store import land_all_trips, land_monthly_files, store_coverage
@@ -172,6 +173,59 @@ def approx_heavy_zones(spark: SparkSession, root: str) -> DataFrame:
     return zones.approx_heavy_zones(_trips(spark, root))
 
 
+# --- comparing the services ---------------------------------------------------
+
+def same_route_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.same_route_comparison(load_sources(spark, root))
+
+
+def distance_distribution_gap(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.distance_distribution_gap(_trips(spark, root))
+
+
+def preference_certainty(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.preference_certainty(_trips(spark, root))
+
+
+def service_substitution(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.service_substitution(_trips(spark, root))
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.peak_trips_under_way(load_sources(spark, root))
+
+
+def demand_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return breaks.demand_breaks(_trips(spark, root))
+
+
+# --- lasting summaries ----------------------------------------------------------
+
+def _files_by_year(trips: DataFrame) -> list[list[str]]:
+    """The monthly files that trips came in, a batch for each year."""
+    # One row for each file, so at most two for each month.
+    rows = trips.select("year", "source_file").distinct().where("year is not null").collect()
+    return [sorted(r.source_file for r in rows if r.year == year) for year in sorted({r.year for r in rows})]
+
+
+def refresh_usage_summary(spark: SparkSession, root: str, summary: str | None = None) -> DataFrame:
+    """Bring the usage summary up to date with all monthly files, a year at a time; return it as stored."""
+    summary = summary or new_output_dir(spark, "usage-summary")
+    trips = _trips(spark, root)
+    for files in _files_by_year(trips):
+        summaries.supply_usage_files(trips, files, summary)
+    return summaries.read_usage_summary(spark, summary)
+
+
+def distance_quantile_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Sketch the distances of all monthly files, a year at a time; quantiles over twelve months from the sketches."""
+    store = store or new_output_dir(spark, "distance-sketches")
+    trips = _trips(spark, root)
+    for files in _files_by_year(trips):
+        summaries.supply_distance_files(trips, files, store)
+    return summaries.stored_quantiles(spark, store)
+
+
 # --- companies, bases, fees -------------------------------------------------
 
 def _green_all(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_key(cols: list[str]) -> Column:
+    """128 bits that tell rows apart by the values of ``cols``.
+
+    NULL equals NULL and NaN equals NaN. Finding repeated rows by it shuffles a few
+    bytes in place of all columns.
+    """
+    # Hashes skip NULLs, so which columns are NULL is hashed too.
+    missing = F.concat(*[F.isnull(c).cast("int").cast("string") for c in cols])
+    return F.struct(F.xxhash64(missing, *cols).alias("a"), F.xxhash64(F.lit(1), missing, *cols).alias("b"))
+
+
 def count_copies(df: DataFrame, cols: list[str], count_col: str = "copies") -> DataFrame:
     """One row per distinct value of ``cols`` with how often it occurs.
 

@@ -17,6 +17,7 @@ from tripwise.sources.tables import (
 )
 from tripwise.sources.trips import (
     TRIP_FACTS_SQL,
+    align_to,
     canonical,
     harmonize_green,
     union_by_name,
@@ -25,6 +26,9 @@ from tripwise.sources.trips import (
 )
 
 
+CHUNK_ROWS = 100_000    # copies of one row that a task expands at once
+
+
 def canonical_trips(trips: DataFrame) -> DataFrame:
     """Every delivered trip row of both services in the canonical columns."""
     return canonical(trips)
@@ -99,12 +103,15 @@ def union_positional_green(sources: TripSources) -> DataFrame:
     """Street-hail tables concatenated by column position after casting the
     e-hail fee to double.
 
-    Both layouts are first projected onto the columns they share, in the
-    current layout's order, so the older layout's swapped columns line up.
+    The older layout is first laid out like the current one, with each value
+    under its own name and ``congestion_surcharge`` NULL, so the columns that it
+    holds in swapped positions line up.
     """
-    legacy_cols = set(source_columns(sources.green_legacy))
-    shared = [c for c in source_columns(sources.green) if c in legacy_cols]
-    return union_positional([sources.green, sources.green_legacy], shared, {"ehail_fee": "double"})
+    schema = sources.green.select(*source_columns(sources.green)).schema
+    return union_positional([sources.green, align_to(sources.green_legacy, schema)], casts={"ehail_fee": "double"})
+
+
+UNION_POSITIONAL_SQL = LOAD_HARMONIZED_GREEN_SQL
 
 
 def preview_rows(trips: DataFrame, n: int = 20) -> DataFrame:
@@ -121,20 +128,11 @@ def sample_rows(trips: DataFrame, fraction: float = 0.08, seed: int = 42) -> Dat
     they lie.
     """
     rows = canonical(trips)
-    copies = (count_copies(rows, rows.columns, "_copies")
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
+    # Copies are cut into chunks before they are numbered, so one repeated row is spread over tasks.
+    chunks = (count_copies(rows, rows.columns, "_copies")
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / CHUNK_ROWS)))))
+    parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col("_chunk") * CHUNK_ROWS + 1
+    copies = chunks.repartition(parts, "_chunk", *rows.columns).withColumn(
+        "_copy", F.explode(F.sequence(first, F.least(first + CHUNK_ROWS - 1, "_copies"))).cast("int"))
     return bernoulli_sample(copies, fraction, seed, [*rows.columns, "_copy"]).select(*rows.columns)
-
-
-
-UNION_POSITIONAL_SQL = """
-SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,
-       DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-       ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, source_file
-FROM green_trips
-UNION ALL
-SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,
-       DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-       CAST(ehail_fee AS DOUBLE), improvement_surcharge, total_amount, payment_type, trip_type, source_file
-FROM green_trips_legacy
-"""

@@ -39,7 +39,7 @@ def store_rows(sources: TripSources) -> DataFrame:
     return wide.withColumn("year", file_year("source_file")).withColumn("month", file_month("source_file"))
 
 
-def _replace_months(rows: DataFrame, months: list[tuple[str, int, int]], store: str) -> None:
+def replace_months(rows: DataFrame, months: list[tuple[str, int, int]], store: str) -> None:
     """Write ``rows``, and replace those ``months`` (service, year, month) even if they have none."""
     markers = rows.sparkSession.createDataFrame(months, "service string, year int, month int")
     (rows.unionByName(markers, allowMissingColumns=True).write.mode("overwrite")
@@ -58,7 +58,7 @@ def land_all_trips(sources: TripSources, store: str) -> None:
                 .where("year is not null and month is not null").distinct().collect())
     except AnalysisException:
         held = []
-    _replace_months(store_rows(sources), [tuple(r) for r in held], store)
+    replace_months(store_rows(sources), [tuple(r) for r in held], store)
 
 
 def landed_files(spark: SparkSession, store: str) -> set[str]:
@@ -96,7 +96,7 @@ def land_monthly_files(sources: TripSources, store: str, file_names: list[str] |
         # A literal IN list (at most ``batch_size`` names) reaches the Parquet
         # scan, where row-group statistics on source_file skip other months.
         months = sources.files.where(F.col("file_name").isin(batch)).select(*PARTITION_COLUMNS).distinct().collect()
-        _replace_months(rows.where(F.col("source_file").isin(batch)), [tuple(r) for r in months], store)
+        replace_months(rows.where(F.col("source_file").isin(batch)), [tuple(r) for r in months], store)
         spark.createDataFrame([(n,) for n in batch], "file_name string").write.mode("append").parquet(
             f"{store}/{LOG_DIR}")
         landed.extend(batch)
