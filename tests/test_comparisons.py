@@ -52,7 +52,8 @@ def test_peaks_equal_a_count_of_every_second(spark):
         for second in range(int((end - begin).total_seconds())):
             moment = begin + timedelta(seconds=second)
             counts[service, moment.date()][moment] += 1
-    wanted = {key: (max(c.values()), min(m for m in c if c[m] == max(c.values()))) for key, c in counts.items()}
+    peaks = {key: max(c.values()) for key, c in counts.items()}
+    wanted = {key: (peaks[key], min(m for m in c if c[m] == peaks[key])) for key, c in counts.items()}
     found = fleet.peak_under_way(spark.createDataFrame(trips, "service string, start timestamp_ntz, end timestamp_ntz")).collect()
     assert {(r.service, r.day): (r.peak, r.peak_at) for r in found} == wanted
 
