@@ -76,6 +76,7 @@ def test_bpe_equals_the_library(odd, none):
     signs = "aaaabbee  \n\t \u00a0\u3000\x1c\x85's'll.,!?0123éñ中🙂the"
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 60))) for _ in range(2000)]
     texts += ["a" * n for n in range(40)] + [t or "" for _, t, _ in ODD]
+    texts += ["".join(rng.choice("aehinorst") for _ in range(n)) for n in (200, 1000, 20_000)] + ["-" * 3000, "=" * 999 + "e" * 999]
     with open(bpe.tokenizer_path(), encoding="utf-8") as f:
         vocabulary = bpe.Vocabulary(f.read())
     for text, ids in zip(texts, vocabulary.encode_run(pa.array(texts)), strict=True):

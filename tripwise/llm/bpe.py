@@ -42,7 +42,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 RUN_BYTES = 4_000_000       # texts are encoded in runs of about this size
-CACHED = 300_000            # words and token pairs remembered by a worker
+CACHED = 150_000            # words and token pairs remembered by a worker
 
 
 def byte_letters() -> dict[str, int]:
@@ -82,6 +82,7 @@ class Vocabulary:
         self.right_edge = {i: self._edge(i, parts, 1) for i in self.ids.values()}
         self.left_edge = {i: self._edge(i, parts, 0) for i in self.ids.values()}
         self.length = {i: len(t) for t, i in self.ids.items()}
+        self.longest = max(self.length.values())
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
             self.automaton.add_word(token, i)
@@ -130,8 +131,14 @@ class Vocabulary:
         known, shorter, length = self.compatible, self.shorter, self.length
         found: list[int] = []
         last, at = None, 0
+        reach = self.longest
         while at < len(word):
-            for end, token in self.automaton.iter_long(word, at):
+            # The search gets short parts of a word, as it copies what it is given at every restart.
+            base, part = at, word[at:at + 4 * reach]
+            for end, token in self.automaton.iter_long(part):
+                if at + reach > base + len(part) < len(word):
+                    break       # a longer token may lie across the end of this part
+                end += base
                 fits = last is None or known.get((last, token))
                 if fits is None:
                     fits = self.fits(last, token)
@@ -252,6 +259,8 @@ class TokenizerFile:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
+        # A worker may still hold what the batches of earlier stages took.
+        pa.default_memory_pool().release_unused()
         return Vocabulary(self.content)
 
 
