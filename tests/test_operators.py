@@ -172,3 +172,13 @@ def test_median_of_few_values_is_exact(spark):
 def test_trim_keeps_equal_values(spark):
     df = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 1.0), ("b", 2.0)], "g string, v double")
     assert {r["g"]: (r["rounds"], r["kept"]) for r in iterative_sigma_trim(df, "g", "v").collect()} == {"a": (0, 3), "b": (0, 2)}
+
+
+def test_quantile_beside_many_equal_values(spark):
+    # 30% of the values are equal and lie just below the median.
+    n = 200_000
+    values = F.when(F.col("id") < 0.199 * n, F.col("id") / n).when(F.col("id") < 0.499 * n, F.lit(1.0)).otherwise(1 + F.col("id") / n)
+    df = spark.range(0, n, 1, 8).select(F.lit("a").alias("g"), values.alias("v"))
+    heads = df.groupBy("g").agg(F.count("v").alias("n"), bracket_column(F.col("v"), 0.5).alias("bracket")).checkpoint()
+    (found,) = refine_quantile(df, ["g"], "v", heads, 0.5).collect()
+    assert abs(df.where(F.col("v") <= found.quantile).count() - n / 2) <= n / 10_000

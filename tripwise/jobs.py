@@ -22,7 +22,7 @@ from tripwise.sinks.store import store_trip_facts as read_trip_facts
 from tripwise.sources import json_source
 from tripwise.sources.files import read_monthly_files
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, load_sources, table_path
-from tripwise.sources.trips import CANONICAL_COLUMNS, trip_facts
+from tripwise.sources.trips import CANONICAL_COLUMNS, trip_facts, years
 from tripwise.streaming import jobs as streams
 
 
@@ -398,9 +398,9 @@ def sink_csv_plain(spark: SparkSession, root: str, out: str | None = None) -> Da
     """The busiest drop-off zones of street-hail trips in 2019 as headerless
     CSV in rank order; refuses to overwrite ``out``."""
     out = out or new_output_dir(spark, "busiest-green-zones-2019")
-    top = top_dropoff_zones_table(spark, root)
-    rows = (top.where((F.col("service") == "green") & (F.col("year") == 2019) & (F.col("day_type") == "all"))
-            .orderBy("rank").select("zone", "trips"))
+    # Filtered before counting, so that the other service and other years' row groups stay unread.
+    top = zones.top_dropoff_zones(years(_trips(spark, root), 2019, 2019).where("service = 'green'"))
+    rows = (top.where(F.col("day_type") == "all").orderBy("rank").select("zone", "trips"))
     write_csv_report(rows, out, header=False, overwrite=False, single_file=True)
     return read_csv_report(spark, out, "zone string, trips bigint", header=False)
 
@@ -409,9 +409,8 @@ def sink_csv_overwrite(spark: SparkSession, root: str, out: str | None = None) -
     """Ride-hail hourly demand of 2023 as CSV with header 'timestamp,count',
     replacing earlier output at ``out``."""
     out = out or new_output_dir(spark, "hvfhv-hourly-2023")
-    demand = hourly_demand_table(spark, root)
-    rows = (demand.where((F.col("service") == "hvfhv") & (F.col("year") == 2023))
-            .orderBy(F.col("slot").asc_nulls_first())
+    demand = temporal.hourly_demand(years(_trips(spark, root), 2023, 2023).where("service = 'hvfhv'"))
+    rows = (demand.orderBy(F.col("slot").asc_nulls_first())
             .select(F.col("slot").alias("timestamp"), F.col("trips").alias("count")))
     write_csv_report(rows, out, header=True, overwrite=True, single_file=True)
     return read_csv_report(spark, out, "timestamp string, count bigint", header=True)
