@@ -130,9 +130,9 @@ def sample_rows(trips: DataFrame, fraction: float = 0.08, seed: int = 42) -> Dat
     rows = canonical(trips)
     # Copies are cut into chunks before they are numbered, so one repeated row is spread over tasks.
     chunks = (count_copies(rows, rows.columns, "_copies")
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / CHUNK_ROWS)))))
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / CHUNK_ROWS)))))
     parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = F.col("_chunk") * CHUNK_ROWS + 1
     copies = chunks.repartition(parts, "_chunk", *rows.columns).withColumn(
-        "_copy", F.explode(F.sequence(first, F.least(first + CHUNK_ROWS - 1, "_copies"))).cast("int"))
+        "_copy", F.explode(F.sequence(first, F.least(first + CHUNK_ROWS - 1, "_copies"))))
     return bernoulli_sample(copies, fraction, seed, [*rows.columns, "_copy"]).select(*rows.columns)
