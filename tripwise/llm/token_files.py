@@ -44,6 +44,7 @@ NO_DOC_ID = -2 ** 63        # stands for a NULL doc_id
 FILE_BYTES = 32_000_000     # of text for each file
 RUN_BYTES = 16_000_000      # longer runs have fewer different words for their size
 WORDS_AT_ONCE = 1000
+PIECES_AT_ONCE = 200_000
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -136,7 +137,8 @@ class WordTokenizer:
         found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.concatenate([*found, np.empty(0, "<u4")]), np.array([len(f) for f in found], np.int64)
 
-    def encode_run(self, texts: pa.Array) -> list[bytes]:
+    def encode_run(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         split = pc.ascii_split_whitespace(texts)
         pieces = split.flatten().dictionary_encode()
         written = pieces.dictionary.to_pylist()
@@ -161,12 +163,18 @@ class WordTokenizer:
         ranges[plain, 0] = [2 * number[w] for w, p in zip(low, plain, strict=True) if p]
         ranges[~plain, 0] = place[""]
         ranges[:, 1] = [place[w[len(b):] if p else w] for w, b, p in zip(written, bare, plain, strict=True)]
-        word = pieces.indices.to_numpy()
-        encoded = copy_ranges(ids, sizes, ranges[word].ravel())
-        lengths = split.value_lengths().to_numpy()
-        per_text = np.add.reduceat(sizes[ranges].sum(axis=1)[word], np.cumsum(lengths) - lengths)
-        ends = np.cumsum(per_text)
-        return [encoded[e - n:e].tobytes() for e, n in zip(ends.tolist(), per_text.tolist(), strict=True)]
+        word, per_word, offsets = pieces.indices.to_numpy(), sizes[ranges].sum(axis=1), np.cumsum(sizes) - sizes
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        # Copying takes several times the room of the ids, so it goes by a few texts at a time.
+        done = at = 0
+        while at < len(ends):
+            to = max(at + 1, int(np.searchsorted(ends, done + PIECES_AT_ONCE, "right")))
+            part = word[done:ends[to - 1]]
+            encoded = copy_ranges(ids, sizes, ranges[part].ravel(), offsets)
+            per_text = np.add.reduceat(per_word[part], np.concatenate([[done], ends[at:to - 1]]) - done)
+            for end, n in zip(np.cumsum(per_text).tolist(), per_text.tolist(), strict=True):
+                yield encoded[end - n:end].tobytes()
+            done, at = int(ends[to - 1]), to
 
 
 class TokenizerFile:
