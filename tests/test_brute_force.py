@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tripwise import jobs
+from tripwise.plans import models
 from tripwise.sources.trips import TRIP_FACTS_SQL
 
 from conftest import duck, rows_of
@@ -64,22 +65,27 @@ def test_preview_rows_are_input_rows(spark, sf001):
 
 def test_regressions_beat_the_training_mean(spark, sf001):
     con = duck(sf001)
-    for job, label in ((jobs.fare_model, "base_passenger_fare"), (jobs.trip_time_model, "trip_time")):
+    for job, label, longest in ((jobs.fare_model, "base_passenger_fare", "trip_time"), (jobs.trip_time_model, "trip_time", 86_400)):
         train_mean = con.execute(f"""
             SELECT AVG({label}) FROM hvfhv_trips
             WHERE TRY_CAST(regexp_extract(source_file, '(\\d{{4}})-', 1) AS INTEGER) <= 2022
               AND trip_miles > 0 AND trip_miles * 1.60934 <= 500 AND trip_time > 0""").fetchone()[0]
-        rows = job(spark, sf001).collect()
+        rows = models.monthly_errors(job(spark, sf001)).collect()
         model_mse = sum(r.rmse ** 2 * r.trips for r in rows) / sum(r.trips for r in rows)
         test = con.execute(f"""
             SELECT AVG(({label} - {train_mean}) ^ 2) FROM hvfhv_trips
             WHERE TRY_CAST(regexp_extract(source_file, '(\\d{{4}})-', 1) AS INTEGER) > 2022
               AND trip_miles > 0 AND trip_miles * 1.60934 <= 500 AND trip_time > 0""").fetchone()[0]
         assert model_mse < test
+        assert sum(r.trips for r in rows) == con.execute(f"""
+            SELECT COUNT(*) FROM hvfhv_trips
+            WHERE TRY_CAST(regexp_extract(source_file, '(\\d{{4}})-', 1) AS INTEGER) > 2022 AND NOT isnan({label})
+              AND request_datetime IS NOT NULL AND trip_miles > 0 AND trip_miles * 1.60934 <= 500
+              AND trip_time BETWEEN 1 AND {longest}""").fetchone()[0]
 
 
 def test_forecast_beats_zero(spark, sf001):
-    rows = jobs.demand_forecast(spark, sf001).collect()
+    rows = [r for r in jobs.demand_forecast(spark, sf001).collect() if r.actual_trips is not None]
     # The forecast is a mean, so it is judged on squared error; counts this
     # sparse make a zero forecast hard to beat on absolute error.
     mse = np.mean([(r.forecast_trips - r.actual_trips) ** 2 for r in rows])

@@ -74,7 +74,7 @@ def test_clusters_and_pagerank(spark, sf001):
 
 def test_regression_models_report_errors(spark, sf001):
     for job in (jobs.fare_model, jobs.trip_time_model):
-        rows = job(spark, sf001).collect()
+        rows = models.monthly_errors(job(spark, sf001)).collect()
         assert rows and all(r.rmse >= 0 and r.year >= 2023 for r in rows)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripwise import jobs
-from tripwise.plans import loading, quality
+from tripwise.plans import loading, quality, ready
 from tripwise.sinks import sql as sink_sql
 from tripwise.streaming import jobs as streams
 
@@ -18,8 +18,9 @@ CASES = {
     "sink_csv_plain": (jobs.sink_csv_plain, sink_sql.BUSIEST_GREEN_ZONES_2019_SQL),
     "sink_csv_overwrite": (jobs.sink_csv_overwrite, sink_sql.HVFHV_HOURLY_2023_SQL),
     "ingest_monthly_files": (jobs.ingest_monthly_files, sink_sql.LANDED_ROWS_PER_FILE_SQL),
+    "analysis_ready_trips": (jobs.analysis_ready_trips, ready.ANALYSIS_READY_TRIPS_SQL),
     "quarantine_bad_trips": (jobs.quarantine_bad_trips, quality.QUARANTINE_BAD_TRIPS_SQL),
-    "scan_json": (jobs.scan_json, loading.CANONICAL_TRIPS_SQL),
+    "scan_json": (jobs.scan_json, loading.SCAN_JSON_SQL),
     "stream_zone_counts": (jobs.stream_zone_counts, streams.RUNNING_ZONE_COUNTS_SQL),
     "stream_hourly_slot_counts": (jobs.stream_hourly_slot_counts, streams.RUNNING_SLOT_COUNTS_SQL),
     "stream_window_15min": (jobs.stream_window_15min, streams.WINDOW_15MIN_COUNTS_SQL),

@@ -9,11 +9,10 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.plans import (breaks, business, comparison, distance, fleet, loading, models, network, operations, quality,
+from tripwise.plans import (breaks, business, comparison, distance, fleet, loading, models, network, operations, quality, ready,
                             summaries, temporal, zones)
 from tripwise.session import new_output_dir
 from tripwise.sinks.csv import read_csv_report, write_csv_report
@@ -21,7 +20,7 @@ from tripwise.sinks.store import land_all_trips, land_monthly_files, store_cover
 from tripwise.sinks.store import store_trip_facts as read_trip_facts
 from tripwise.sources import json_source
 from tripwise.sources.files import read_monthly_files
-from tripwise.sources.tables import GREEN, GREEN_LEGACY, load_sources, table_path
+from tripwise.sources.tables import GREEN, GREEN_LEGACY, TripSources, load_sources, table_path
 from tripwise.sources.trips import CANONICAL_COLUMNS, trip_facts, years
 from tripwise.streaming import jobs as streams
 
@@ -307,23 +306,34 @@ def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
     return quality.dedupe_trips(load_sources(spark, root))
 
 
+def _write_checked(spark: SparkSession, sources: TripSources, out: str) -> DataFrame:
+    """Distinct rows with all checks, written once for the outputs that are made from them."""
+    quality.checked_rows(sources).write.parquet(f"{out}/checked")
+    return spark.read.parquet(f"{out}/checked")
+
+
 def quarantine_bad_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted trips (per source table) and the quarantine with
     reasons under ``out``; return the quarantine as written."""
     out = out or new_output_dir(spark, "quarantine")
     sources = load_sources(spark, root)
-    # Both outputs come from the same distinct rows; keep them for the two
-    # writes instead of repeating the full-row aggregation.
-    checked = quality.checked_rows(sources).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, quarantine = quality.split_quarantine(sources, checked)
-        accepted.write.mode("errorifexists").partitionBy("table").parquet(f"{out}/accepted")
-        quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    finally:
-        checked.unpersist()
+    accepted, quarantine = quality.split_quarantine(sources, _write_checked(spark, sources, out))
+    accepted.write.mode("errorifexists").partitionBy("table").parquet(f"{out}/accepted")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def analysis_ready_trips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write clean, enriched trips by service and month, and refused rows with the first
+    rule they break, under ``out``; return the clean trips as written."""
+    out = out or new_output_dir(spark, "ready-trips")
+    sources = load_sources(spark, root)
+    checked = _write_checked(spark, sources, out)
+    _, refused = quality.split_quarantine(sources, checked)
+    refused.write.parquet(f"{out}/refused")
+    return ready.write_ready_trips(ready.ready_trips(checked, sources.zones, sources.bases), f"{out}/trips")
+
+
 # --- loading, unions, samples -----------------------------------------------
 
 def canonical_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,8 @@ SELECT service, year, month, pickup_ts, request_ts, pickup_zone, dropoff_zone, d
 FROM trips
 """
 
+SCAN_JSON_SQL = f"SELECT *, CAST(NULL AS VARCHAR) AS malformed_line FROM ({CANONICAL_TRIPS_SQL})"
+
 
 def load_years(trips: DataFrame, first_year: int = 2019, last_year: int = 2022) -> DataFrame:
     """Canonical rows of the monthly files of ``first_year`` to ``last_year``.

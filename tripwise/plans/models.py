@@ -6,12 +6,14 @@ so the reported quality is out of time, as it would be in use.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import file_month, file_year, km, weekend_flag
@@ -114,83 +116,104 @@ def _hvfhv_model_rows(hvfhv: DataFrame) -> DataFrame:
         file_year("source_file").alias("year"), file_month("source_file").alias("month"),
         miles.alias("miles"), F.col("trip_time").cast("double").alias("secs"),
         F.col("base_passenger_fare").alias("fare"),
-        F.hour("request_datetime").cast("double").alias("_h"),
+        F.col("request_datetime").alias("request_ts"), F.col("PULocationID").alias("pickup_zone"),
+        F.col("DOLocationID").alias("dropoff_zone"), F.hour("request_datetime").cast("double").alias("_h"),
         weekend_flag("request_datetime").cast("double").alias("_w"),
         F.col("PULocationID").cast("string").alias("_pz"), F.col("DOLocationID").cast("string").alias("_dz"),
     ).where(F.col("_h").isNotNull() & F.col("_w").isNotNull()
             & (km(miles) > 0) & (km(miles) <= 500) & ~F.isnan(miles))
 
 
-def _regression(rows: DataFrame, numeric: list[str], label: str, train_last_year: int) -> DataFrame:
+def _predicted(rows: DataFrame, numeric: list[str], label: str, train_last_year: int) -> DataFrame:
     enc = OneHotEncoder(inputCols=["_h", "_w", "_pi", "_di"], outputCols=["_h1", "_w1", "_pz1", "_dz1"],
                         dropLast=False, handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*numeric, "_h1", "_w1", "_pz1", "_dz1"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=1e-3, maxIter=MAX_ITERATIONS)
     train = rows.where(F.col("year") <= train_last_year)
     model = _converged(Pipeline(stages=[_zone_index(), enc, vec, lr]).fit(train))
-    test = rows.where(F.col("year") > train_last_year)
-    pred = model.transform(test)
-    err = F.col("prediction") - F.col(label)
-    return pred.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg(label).alias("mean_actual"),
-        F.avg("prediction").alias("mean_predicted"), F.sqrt(F.avg(err * err)).alias("rmse"),
+    return model.transform(rows.where(F.col("year") > train_last_year)).select(
+        "year", "month", "request_ts", "pickup_zone", "dropoff_zone", *numeric,
+        F.col(label).alias("actual"), F.col("prediction").alias("predicted"))
+
+
+def monthly_errors(predictions: DataFrame) -> DataFrame:
+    """How far the predictions of ``fare_model`` or ``trip_time_model`` are off in each month."""
+    err = F.col("predicted") - F.col("actual")
+    return predictions.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("actual").alias("mean_actual"),
+        F.avg("predicted").alias("mean_predicted"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"))
 
 
 def fare_model(hvfhv: DataFrame, train_last_year: int = 2022) -> DataFrame:
     """Ride-hail passenger fare from distance, duration, zones and request
-    time (linear model with zone and hour effects), evaluated per month of
-    the later files: trips, mean actual and predicted fare, RMSE and MAE."""
+    time (linear model with zone and hour effects).
+
+    One row per trip of the later files, with its actual and its predicted fare.
+    """
     rows = _hvfhv_model_rows(hvfhv).where(F.col("fare").isNotNull() & ~F.isnan("fare")
                                           & F.col("secs").isNotNull() & (F.col("secs") > 0))
-    return _regression(rows, ["miles", "secs"], "fare", train_last_year)
+    return _predicted(rows, ["miles", "secs"], "fare", train_last_year)
 
 
 def trip_time_model(hvfhv: DataFrame, train_last_year: int = 2022) -> DataFrame:
-    """Ride-hail trip duration (seconds) from distance, zones and request
-    time, evaluated per month of the later files."""
+    """Ride-hail trip duration (seconds) from distance, zones and request time.
+
+    One row per trip of the later files, with its actual and its predicted duration.
+    """
     rows = _hvfhv_model_rows(hvfhv).where(F.col("secs").isNotNull() & (F.col("secs") > 0)
                                           & (F.col("secs") <= 86_400))
-    return _regression(rows, ["miles"], "secs", train_last_year)
+    return _predicted(rows, ["miles"], "secs", train_last_year)
 
 
-def demand_forecast(trips: DataFrame, train_last_year: int = 2022, history_months: int = 12) -> DataFrame:
+def _calendar(spark: SparkSession, first: date, end: date) -> DataFrame:
+    """Days from ``first`` up to, but not including, ``end``."""
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    return spark.range((end - first).days).select(
+        F.year(day).alias("year"), F.month(day).alias("month"), F.dayofweek(day).alias("dow"))
+
+
+def demand_forecast(trips: DataFrame, train_last_year: int = 2022, history_months: int = 12,
+                    months_ahead: int = 12) -> DataFrame:
     """Hourly trips per service and drop-off zone for the months after the
     training period.
 
-    The forecast for an hour of a future day is the mean trips the zone had
-    in that hour on the same weekday over the last ``history_months``
-    training months. Per forecast month it reports, for every hour of the
-    day, the forecast mean trips per day next to the actual mean (0 when no
-    trip arrived), so the two can be compared directly.
+    The forecast for an hour of a future day is the mean trips the zone had in
+    that hour on the same weekday over the last ``history_months`` training
+    months. Trips count for the day of their pick-up, and every calendar day
+    counts, with or without trips. Per forecast month there is one row for each
+    hour in which the zone had trips: the forecast mean trips per day next to the
+    actual mean, which is NULL for months that no file of the service covers yet.
     """
-    t = trips.where(F.col("dropoff_zone").isNotNull() & F.col("pickup_ts").isNotNull())
-    t = t.select("service", F.col("dropoff_zone").alias("zone"), "year", "month",
-                 F.to_date("pickup_ts").alias("day"), F.hour("pickup_ts").alias("hour"))
-    month_index = F.col("year") * 12 + F.col("month") - 1
-    last = train_last_year * 12 + 11
-    hist = t.where(month_index.between(last - history_months + 1, last))
-    days = (hist.select("day").distinct().groupBy(F.dayofweek("day").alias("dow"))
-            .agg(F.count(F.lit(1)).alias("n_days")))
-    profile = (hist.groupBy("service", "zone", F.dayofweek("day").alias("dow"), "hour")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .join(F.broadcast(days), "dow")
+    spark = trips.sparkSession
+
+    def month_after(months: int) -> date:
+        return date(train_last_year + 1 + months // 12, months % 12 + 1, 1)
+
+    start, split, end = month_after(-history_months), month_after(0), month_after(months_ahead)
+    pickup = F.col("pickup_ts")
+
+    def picked_up(first: date, before: date, last_file_year: int) -> DataFrame:
+        rows = years(trips, first.year, last_file_year).where(F.col("dropoff_zone").isNotNull())
+        return (rows.where((pickup >= F.lit(first).cast("timestamp_ntz")) & (pickup < F.lit(before).cast("timestamp_ntz")))
+                .select("service", F.col("dropoff_zone").alias("zone"), F.year(pickup).alias("year"),
+                        F.month(pickup).alias("month"), F.dayofweek(pickup).alias("dow"), F.hour(pickup).alias("hour")))
+
+    days = _calendar(spark, start, split).groupBy("dow").agg(F.count(F.lit(1)).alias("n_days"))
+    profile = (picked_up(start, split, train_last_year).groupBy("service", "zone", "dow", "hour")
+               .agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(days), "dow")
                .select("service", "zone", "dow", "hour", (F.col("n") / F.col("n_days")).alias("rate")))
-    future = t.where(month_index > last)
-    future_days = future.select("year", "month", "day").distinct()
-    # Each future month's weekday mix: how many of its days fall on each weekday.
-    mix = future_days.groupBy("year", "month", F.dayofweek("day").alias("dow")).agg(
-        F.count(F.lit(1)).alias("dow_days"))
-    month_days = future_days.groupBy("year", "month").agg(F.count(F.lit(1)).alias("days"))
-    forecast = (profile.join(F.broadcast(mix), "dow")
-                .groupBy("service", "zone", "year", "month", "hour")
-                .agg(F.sum(F.col("rate") * F.col("dow_days")).alias("_f"))
-                .join(F.broadcast(month_days), ["year", "month"])
-                .select("service", "zone", "year", "month", "hour",
-                        (F.col("_f") / F.col("days")).alias("forecast_trips")))
-    actual = (future.groupBy("service", "zone", "year", "month", "hour").agg(F.count(F.lit(1)).alias("_a"))
-              .join(F.broadcast(month_days), ["year", "month"])
-              .select("service", "zone", "year", "month", "hour", (F.col("_a") / F.col("days")).alias("actual_trips")))
+    # At most seven rows for each forecast month.
+    ahead = _calendar(spark, split, end)
+    lengths = ahead.groupBy("year", "month").agg(F.count(F.lit(1)).alias("days"))
+    mix = ahead.groupBy("year", "month", "dow").agg(F.count(F.lit(1)).alias("dow_days")).join(lengths, ["year", "month"])
     keys = ["service", "zone", "year", "month", "hour"]
-    return (forecast.join(actual, keys, "left")
-            .select(*keys, "forecast_trips", F.coalesce("actual_trips", F.lit(0.0)).alias("actual_trips")))
+    forecast = (profile.join(F.broadcast(mix), "dow").groupBy(*keys, "days")
+                .agg((F.sum(F.col("rate") * F.col("dow_days")) / F.col("days")).alias("forecast_trips")))
+    # Late trips of the last month come with the files of the next one.
+    actual = picked_up(split, end, end.year).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    covered = (years(trips, split.year, end.year).select("service", "year", "month").distinct()
+               .withColumn("covered", F.lit(True)))
+    return (forecast.join(actual, keys, "left").join(F.broadcast(covered), ["service", "year", "month"], "left")
+            .select(*keys, "forecast_trips",
+                    F.when(F.col("covered"), F.coalesce("n", F.lit(0)) / F.col("days")).alias("actual_trips")))

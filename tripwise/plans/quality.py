@@ -185,7 +185,7 @@ def split_quarantine(sources: TripSources, checked: DataFrame | None = None) ->
     ``(accepted, quarantine)``: accepted rows keep all their source columns
     and the ``table`` they came from; quarantined rows carry
     ``QUARANTINE_COLUMNS``. Every input row lands in exactly one of them.
-    Pass ``checked`` (from ``checked_rows``, e.g. persisted) to share it.
+    Pass ``checked`` (from ``checked_rows``, as written) to share it.
     """
     checked = checked if checked is not None else checked_rows(sources)
     green_cols = source_columns(sources.green)
@@ -199,20 +199,21 @@ def split_quarantine(sources: TripSources, checked: DataFrame | None = None) ->
 
 
 # Distinct delivered rows per table with their copy counts, as trip facts.
-_DISTINCT_FACTS_SQL = r"""
+DISTINCT_FACTS_SQL = r"""
 WITH g AS (SELECT *, COUNT(*) AS copies FROM green_trips GROUP BY ALL),
 l AS (SELECT *, COUNT(*) AS copies FROM green_trips_legacy GROUP BY ALL),
 h AS (SELECT *, COUNT(*) AS copies FROM hvfhv_trips GROUP BY ALL),
 d AS (
     SELECT 'green' AS service, lpep_pickup_datetime AS pickup_ts, CAST(NULL AS TIMESTAMP) AS request_ts,
            PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, trip_distance AS distance_mi,
-           source_file, lpep_dropoff_datetime AS dropoff_ts, copies FROM g
+           source_file, lpep_dropoff_datetime AS dropoff_ts, lpep_pickup_datetime AS slot_ts, fare_amount AS fare,
+           CAST(NULL AS VARCHAR) AS base, copies FROM g
     UNION ALL
     SELECT 'green', lpep_pickup_datetime, NULL, PULocationID, DOLocationID, trip_distance, source_file,
-           lpep_dropoff_datetime, copies FROM l
+           lpep_dropoff_datetime, lpep_pickup_datetime, fare_amount, NULL, copies FROM l
     UNION ALL
     SELECT 'hvfhv', pickup_datetime, request_datetime, PULocationID, DOLocationID, trip_miles, source_file,
-           dropoff_datetime, copies FROM h
+           dropoff_datetime, request_datetime, base_passenger_fare, dispatching_base_num, copies FROM h
 ),
 f AS (
     SELECT *, TRY_CAST(regexp_extract(source_file, '(\d{4})-(\d{2})', 1) AS INTEGER) AS year,
@@ -233,12 +234,12 @@ checked AS (
 )
 """
 
-DEDUPE_TRIPS_SQL = _DISTINCT_FACTS_SQL + """
+DEDUPE_TRIPS_SQL = DISTINCT_FACTS_SQL + """
 SELECT service, year, month, pickup_ts, request_ts, pickup_zone, dropoff_zone, distance_mi, source_file, copies
 FROM checked
 """
 
-QUALITY_REPORT_BY_FILE_SQL = _DISTINCT_FACTS_SQL + """
+QUALITY_REPORT_BY_FILE_SQL = DISTINCT_FACTS_SQL + """
 SELECT service, source_file, SUM(copies)::BIGINT AS rows, SUM(copies - 1)::BIGINT AS repeat_rows,
        SUM(CASE WHEN bad_distance THEN copies ELSE 0 END)::BIGINT AS bad_distance,
        SUM(CASE WHEN unknown_zone THEN copies ELSE 0 END)::BIGINT AS unknown_zone,
@@ -247,7 +248,7 @@ SELECT service, source_file, SUM(copies)::BIGINT AS rows, SUM(copies - 1)::BIGIN
 FROM checked GROUP BY service, source_file
 """
 
-QUARANTINE_BAD_TRIPS_SQL = _DISTINCT_FACTS_SQL + """
+QUARANTINE_BAD_TRIPS_SQL = DISTINCT_FACTS_SQL + """
 , r AS (SELECT *, CASE WHEN bad_distance THEN 'bad_distance' WHEN bad_zone THEN 'bad_zone'
                        WHEN bad_duration OR bad_year THEN 'bad_time' END AS reason FROM checked)
 SELECT service, source_file, pickup_ts, dropoff_zone, distance_mi, reason FROM r WHERE reason IS NOT NULL

@@ -13,7 +13,11 @@ CANONICAL_JSON_SCHEMA = (
 
 
 def read_trip_json(spark: SparkSession, path: str, schema: str = CANONICAL_JSON_SCHEMA) -> DataFrame:
-    """Read JSON-lines trip records under an explicit schema (no inference
-    pass); records that do not parse keep NULLs in the failing fields."""
-    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+    """Read JSON-lines trip records under an explicit schema (no inference pass).
+
+    Every line gives a row. One that does not parse keeps NULLs in the failing fields
+    and its whole text in ``malformed_line``, which is NULL for all others.
+    """
+    return (spark.read.schema(f"{schema}, malformed_line string").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "malformed_line")
             .option("allowNonNumericNumbers", True).json(path))
