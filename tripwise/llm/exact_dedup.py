@@ -53,8 +53,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         F.lit(True).alias("kept"), "sha")
     repeated = marked.where("may_repeat")
     # Combined before the shuffle, so a text in a third of all rows sends one row per task.
+    # The checkpoint puts them into a stage of their own, so that Spark can split such a text in the join.
     groups = repeated.groupBy("sha").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                         F.count(F.lit(1)).alias("group_size"))
+                                         F.count(F.lit(1)).alias("group_size")).checkpoint()
     compared = repeated.join(groups, "sha").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "sha")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.bloom import add_hits, block_count, build_filter
+from tripwise.session import ensure_checkpoint_dir
 from tripwise.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -57,6 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     with both verdicts, the page is blocked. Without a rule, ``rule`` is NULL and
     the verdict is ``default``. A NULL url has an empty host and path.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     listed = (rules.groupBy(F.concat("host", "path").alias("rule"))
               .agg(F.max("verdict").alias("verdict"), F.max(F.length("host")).alias("host_length"),
                    F.max(F.length("path")).alias("path_length")))
@@ -68,9 +70,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     asked = parsed.select("host", "path", F.explode(possible_rules(lengths)).alias("rule"))
     hits = (add_hits(asked, "rule", blocks, build_filter(listed, "rule", blocks), "may_be_listed")
             .where("may_be_listed").drop("may_be_listed"))
-    # Pages with the same host and path share their rule, so a frequent URL is decided once.
+    # Pages with the same host and path share their rule, so a frequent URL is decided once. The
+    # checkpoint puts this into a stage of its own, so that Spark can split such a URL in the join.
     decided = (hits.join(listed, "rule").groupBy("host", "path")
-               .agg(F.max(F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")).alias("best")))
+               .agg(F.max(F.struct(F.length("rule").alias("length"), "host_length", "rule", "verdict")).alias("best")).checkpoint())
     return parsed.join(decided, ["host", "path"], "left").select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
