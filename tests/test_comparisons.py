@@ -11,11 +11,13 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tripwise import jobs
 from tripwise.plans import breaks, comparison, fleet, summaries
-from tripwise.sources import published
+from tripwise.sources import drift, published
 from tripwise.sources.tables import load_sources
 from tripwise.sources.trips import trip_facts
 
@@ -182,3 +184,26 @@ def test_published_files_are_read_by_name(spark, tmp_path):
     rows = trips.select("service", "year", "month", "pickup_zone", "dropoff_zone", "distance_mi", "source_file").collect()
     assert sorted(map(tuple, rows)) == [("green", 2019, 2, 9, None, 2.5, "green_tripdata_2019-02.parquet"),
                                         ("green", 2020, 2, 7, 8, 1.5, "green_tripdata_2020-02.parquet")]
+
+
+def test_schema_drift_of_monthly_files(spark, tmp_path):
+    # Made-up files: a fee changes its type and place, stays empty in the first month, and one file has no rows.
+    files = {
+        "green/green_tripdata_2019-01.parquet": pa.table({"zone": [1, 2], "Fee": pa.array([None, None], pa.int32())}),
+        "green/green_tripdata_2019-02.parquet": pa.table({"Fee": [None, math.nan], "zone": [1, 2]}),
+        "green/2020/green_tripdata_2020-01.parquet": pa.table({"Fee": pa.array([], pa.float64()), "zone": pa.array([], pa.int64())}),
+        "fhvhv_tripdata_2020-01.parquet": pa.table({"zone": ["a"]}),
+        "notes.parquet": pa.table({"other": [1]}),
+    }
+    for name, table in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, tmp_path / name)
+    assert sorted(map(tuple, drift.schema_drift(spark, str(tmp_path)).collect())) == [
+        ("green", "Fee", "double", 1, 2, 1, "2019-02", "2020-01", "2019-02"),
+        ("green", "Fee", "int", 2, 1, 0, "2019-01", "2019-01", None),
+        ("green", "zone", "bigint", 1, 1, 1, "2019-01", "2019-01", "2019-01"),
+        ("green", "zone", "bigint", 2, 2, 1, "2019-02", "2020-01", "2019-02"),
+        ("hvfhv", "zone", "string", 1, 1, 1, "2020-01", "2020-01", "2020-01"),
+    ]
+    (tmp_path / "none").mkdir()
+    assert drift.schema_drift(spark, str(tmp_path / "none")).count() == 0
