@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.bpe import codec, tokenizer_path
+from tripwise.llm.bpe import encode_texts, tokenizer_path
 from tripwise.llm.exact_dedup import drop_exact_duplicates
 from tripwise.llm.mixing import mixed_documents
 from tripwise.llm.near_dedup import drop_near_duplicates
@@ -44,11 +44,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
-    encode, decode = codec(spark, tokenizer_path())
-    return (docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), encode("text").alias("ids"))
-            .select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                    (decode("ids") == F.col("text")).alias("decodes")))
+    """Token ids of each document, and whether they decode to its text again.
+
+    A NULL or empty text has no ids and decodes to the empty text.
+    """
+    return encode_texts(docs, tokenizer_path(), ["doc_id", "source"]).select(
+        "doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("exact").alias("decodes"))
 
 
 STAGES = [

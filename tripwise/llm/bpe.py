@@ -10,9 +10,8 @@ tried twice with the same token, so the work is linear in the text.
 
 Decoding copies byte ranges out of one table of all tokens, found by offset.
 
-``codec`` reads a byte-level BPE file of the tokenizers library and gives functions
-from column to column. Ids are little-endian unsigned 32-bit
-integers in a binary column.
+``encode_texts`` reads a byte-level BPE file of the tokenizers library. Ids are
+little-endian unsigned 32-bit integers in a binary column.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import ahocorasick
@@ -28,8 +27,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwise.sources.tables import read_table
 
@@ -269,24 +269,28 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
-    """Two functions: from text to ids, and from ids to text, special tokens included.
+def encode_texts(documents: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of each row, the ids of its text, the text decoded from them, and whether both are equal.
 
-    NULL counts as the empty text, which has no ids.
+    The new columns are ids, decoded and exact. NULL counts as the empty text, which
+    has no ids. Every row is encoded once, and results leave a task a few at a time.
     """
-    shared = spark.sparkContext.broadcast(TokenizerFile(path))
+    shared = documents.sparkSession.sparkContext.broadcast(TokenizerFile(path))
+    added = StructType().add("ids", "binary").add("decoded", "string").add("exact", "boolean")
+    schema = StructType(documents.select(*keep).schema.fields + added.fields)
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = shared.value.vocabulary
-        return pa.array([ids for run in runs(texts.fill_null("")) for ids in vocabulary.encode_run(run)], pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vocabulary, at = shared.value.vocabulary, 0
+            for run in runs(batch.column(len(keep)).fill_null("")):
+                ids = vocabulary.encode_run(run)
+                decoded = pa.array([vocabulary.decode(x) for x in ids], pa.string())
+                kept = batch.slice(at, len(run)).columns[:len(keep)]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, pa.array(ids, pa.binary()), decoded, pc.equal(decoded, run)], schema.names)
+                at += len(run)
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = shared.value.vocabulary
-        return pa.array([vocabulary.decode(x.as_py() or b"") for x in ids], pa.string())
-
-    return encode, decode
+    return documents.select(*keep, "text").mapInArrow(encode, schema)
 
 
 def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
@@ -295,10 +299,9 @@ def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
     One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256. Only
     ``doc_id`` and ``text`` are read; repeated rows are encoded each for itself.
     """
-    encode, decode = codec(documents.sparkSession, path)
-    return (documents.select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+    return encode_texts(documents, path).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
