@@ -7,10 +7,10 @@ fluent texts score higher for each word than shuffled or garbled ones.
 Words are numbered by a hash. The most frequent ones have a class each, the others
 share classes. A small network predicts the class from both sides, and the word counts
 of the whole corpus give the probability of the word within its class. The network is
-trained on all documents: in every round each task starts from the same weights,
-learns from every word of its texts, and the weights of all tasks are averaged. Rounds
-go on until texts that were kept aside are no longer predicted better; a last round
-takes in these texts too.
+trained on all documents, one part of them in each round: each task starts from the
+same weights, learns from every word of its texts, and the weights of all tasks are
+averaged. Once all parts have had their turn, rounds go on until texts that were kept
+aside are no longer predicted better; a last round takes in these texts too.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ OUTSIDE = CLASSES - 1   # what lies before and after a text
 SIDE = 2                # words on either side
 WIDTH = 32              # of the hidden layer
 UNSEEN = 50             # one text in so many is kept aside to see when to stop
+PARTS = 4               # of the texts; weights are averaged after each
 SETTLED = 0.005         # gain in a word's mean log-probability that calls for another round
 BATCH = 4096
 RATE = 0.1
@@ -183,12 +184,13 @@ def fit_masked_model(documents: DataFrame) -> MaskedModel:
     score = mean_score(judged, model)
     if score is None:       # too few texts to keep any aside
         judged, score = texts, mean_score(texts, model)
+    part = F.pmod(F.xxhash64("text", F.lit("part")), F.lit(PARTS))
     turn, gain = 0, SETTLED
-    while score is not None and gain >= SETTLED:
-        train_round(texts.where(~aside), model, turn)
+    while score is not None and (turn < PARTS or gain >= SETTLED):
+        train_round(texts.where(~aside & (part == turn % PARTS)), model, turn)
         new = mean_score(judged, model)
         turn, gain, score = turn + 1, new - score, new
-    train_round(texts, model, turn)
+    train_round(texts.where(aside), model, turn)
     return model
 
 
