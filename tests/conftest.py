@@ -113,6 +113,12 @@ class TinyTables:
             self.write(t)
         return self.root
 
+    def build_with_files(self, green: list[dict], files: list[dict]) -> str:
+        """Street-hail trips and a manifest of their files; no other trips."""
+        for table, rows in (("green_trips", green), ("green_trips_legacy", []), ("hvfhv_trips", []), ("trip_files", files)):
+            self.write(table, rows)
+        return self.root
+
 
 @pytest.fixture
 def tiny(spark, sf0001) -> TinyTables:

@@ -16,7 +16,7 @@ from tripwise.sinks.store import land_monthly_files, read_store, store_coverage
 from tripwise.sources.tables import load_sources
 from tripwise.streaming import jobs as streams
 
-from conftest import rows_of
+from conftest import rows_of, ts
 
 
 
@@ -166,3 +166,17 @@ def test_stream_window_counts_rows_of_a_window_once_over_many_batches(spark, sf0
         df.repartition(2).write.parquet(os.path.join(target, f"{n}.parquet"))     # every window is in both files
     got = streams.window_15min_counts(spark, target, tempfile.mkdtemp(prefix="tripwise-stream-out-"), 1)
     assert rows_of(got) == rows_of(jobs.stream_window_15min(spark, sf0001))
+
+
+def test_files_of_one_month_land_together(spark, tiny, out_dir):
+    # Made-up names: the second delivery of a month comes in a file of its own.
+    names = ["green_tripdata_2020-01.parquet", "green_tripdata_2020-02.parquet", "late/green_tripdata_2020-01.parquet"]
+    at = ts("2020-01-05")
+    root = tiny.build_with_files(
+        [{"source_file": n, "lpep_pickup_datetime": at, "lpep_dropoff_datetime": at, "PULocationID": 1} for n in names],
+        [{"file_name": n, "service": "green", "year": 2020, "month": int(n[-10:-8])} for n in names])
+    sources = load_sources(spark, root)
+    assert land_monthly_files(sources, out_dir, batch_size=1) == [names[0], names[2], names[1]]
+    assert land_monthly_files(sources, out_dir) == []
+    assert land_monthly_files(sources, out_dir, [names[2]]) == [names[0], names[2]]
+    assert sorted(r.source_file for r in read_store(spark, out_dir).collect()) == names

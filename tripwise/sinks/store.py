@@ -69,34 +69,49 @@ def landed_files(spark: SparkSession, store: str) -> set[str]:
         return set()
 
 
+def whole_months(listed: list[tuple], wanted: set[str], batch_size: int) -> list[list[str]]:
+    """File names in batches of about ``batch_size``, all files of a month in one batch.
+
+    ``listed`` has the name, service, year and month of the published files. A month
+    with any file in ``wanted`` is taken whole, as landing replaces whole months.
+    """
+    months: dict[tuple, set[str]] = {}
+    for name, *month in listed:
+        months.setdefault(tuple(month), set()).add(name)
+    unlisted = wanted.difference(*months.values())
+    groups = [sorted(names) for names in months.values() if names & wanted] + [[name] for name in unlisted]
+    batches: list[list[str]] = []
+    for names in sorted(groups):
+        if not batches or len(batches[-1]) + len(names) > batch_size:
+            batches.append([])
+        batches[-1] += names
+    return batches
+
+
 def land_monthly_files(sources: TripSources, store: str, file_names: list[str] | None = None,
                        batch_size: int = 64, max_batches: int | None = None) -> list[str]:
     """Land monthly files into ``store``; returns the file names landed now.
 
     Without ``file_names`` every distinct file of the manifest that is not yet
     logged as landed is landed (a first run, or a resume). With
-    ``file_names`` exactly those files are landed again, replacing their
-    partitions. ``max_batches`` stops early, as an interrupted run would.
+    ``file_names`` those files are landed again, replacing their partitions.
+    Other files of the same service and month are landed with them.
+    ``max_batches`` stops early, as an interrupted run would.
     """
     spark = sources.files.sparkSession
-    manifest = sources.files.select("file_name").distinct()
+    # One row per published file (a few months times two services) plans the batches.
+    listed = [tuple(r) for r in sources.files.select("file_name", *PARTITION_COLUMNS).distinct().collect()]
     if file_names is None:
-        done = landed_files(spark, store)
-        # The manifest lists one row per published file (a few months times
-        # two services), so its names are collected to plan the batches.
-        todo = sorted(r.file_name for r in manifest.collect() if r.file_name not in done)
+        wanted = {name for name, *_ in listed} - landed_files(spark, store)
     else:
-        todo = sorted(set(file_names))
+        wanted = set(file_names)
     rows = store_rows(sources)
     landed: list[str] = []
-    for i in range(0, len(todo), batch_size):
-        if max_batches is not None and i // batch_size >= max_batches:
-            break
-        batch = todo[i:i + batch_size]
-        # A literal IN list (at most ``batch_size`` names) reaches the Parquet
+    for batch in whole_months(listed, wanted, batch_size)[:max_batches]:
+        # A literal IN list (about ``batch_size`` names) reaches the Parquet
         # scan, where row-group statistics on source_file skip other months.
-        months = sources.files.where(F.col("file_name").isin(batch)).select(*PARTITION_COLUMNS).distinct().collect()
-        replace_months(rows.where(F.col("source_file").isin(batch)), [tuple(r) for r in months], store)
+        months = sorted({tuple(month) for name, *month in listed if name in batch})
+        replace_months(rows.where(F.col("source_file").isin(batch)), months, store)
         spark.createDataFrame([(n,) for n in batch], "file_name string").write.mode("append").parquet(
             f"{store}/{LOG_DIR}")
         landed.extend(batch)
