@@ -114,6 +114,32 @@ def test_words_that_end_in_a_mark_when_lower_case():
         assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_encoded_once_and_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_BYTES", 100_000)
+    path = bpe.tokenizer_path(token_files.TOKENIZER_FILE)
+    words = token_files.TokenizerFile(path).tokenizer
+    library, sizes = words.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return library.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Watched()
+    rng = random.Random(6)
+    names = ["".join(rng.choices("aeiklmnorstuÉß", k=7)) for _ in range(20_000)]
+    texts = [" ".join(w + rng.choice(["", ",", ".", "'s", "9"]) for w in rng.choices(names, k=100)) for _ in range(500)]
+    for part in (texts[:250], texts[250:], texts[:250], [], texts[:250]):
+        sizes.clear()
+        for text, found in zip(part, words.encode_run(pa.array(part, pa.string())), strict=True):
+            assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert max(sizes, default=0) < 12 * token_files.WORDS_AT_ONCE
+    words.learn(pa.array(sorted(set(texts[0].split()))))
+    sizes.clear()
+    list(words.encode_run(pa.array(texts[:1])))
+    assert not sum(sizes)
+
+
 def test_token_blocks_round_trip():
     ids = np.random.default_rng(0).integers(0, 2 ** 32, 100_000, dtype=np.uint32)
     assert (token_files.unpack_block(token_files.pack_block(ids), 0) == ids).all()

@@ -42,7 +42,8 @@ BLOCK_IDS = 65_536
 MAGIC = b"IDPLANES"
 NO_DOC_ID = -2 ** 63        # stands for a NULL doc_id
 FILE_BYTES = 32_000_000     # of text for each file
-RUN_BYTES = 16_000_000      # longer runs have fewer different words for their size
+RUN_BYTES = 8_000_000       # of text that is encoded at once
+KEPT_BYTES = 8_000_000      # of pieces; beyond it, only those of the latest texts are kept
 WORDS_AT_ONCE = 1000
 PIECES_AT_ONCE = 200_000
 
@@ -120,8 +121,9 @@ def unpack_file(content: bytes) -> Iterator[tuple[int | None, int, bytes]]:
 
 class WordTokenizer:
     """A tokenizer of lower-case words, with white space dropped and signs apart from
-    letters, so that each different word of a run of texts is encoded once.
+    letters, so that each different piece of texts between white space is encoded once.
 
+    Pieces and their ids are kept for later texts, in arrays, as these take little room.
     Words of letters are encoded many at a time, with commas between them.
     """
 
@@ -131,47 +133,75 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self.comma,) = self.tokenizer.encode(",", add_special_tokens=False).ids
-
-    def encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after the other, and how many each has."""
-        found = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.concatenate([*found, np.empty(0, "<u4")]), np.array([len(f) for f in found], np.int64)
+        self.pieces = pa.array([], pa.string())
+        self.ids, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def encode_each(self, texts: pa.Array, at_once: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        # What the tokenizer returns takes many times the room of the ids.
+        for at in range(0, len(texts), at_once):
+            encoded = self.tokenizer.encode_batch_fast(texts[at:at + at_once].to_pylist(), add_special_tokens=False)
+            found = [np.array(e.ids, "<u4") for e in encoded]
+            ids.append(np.concatenate(found))
+            sizes.append(np.array([len(f) for f in found], np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different pieces, one after the other, and how many each has."""
+        # Commas and full stops are words of their own after letters. But the lower case of one
+        # letter ends in a mark that joins the sign after it. Such words are encoded as they are written.
+        bare = pc.utf8_rtrim(pieces, ",.")
+        plain = pc.and_not(pc.utf8_is_alpha(bare), pc.match_substring(bare, "İ"))
+        words = pc.utf8_lower(bare.filter(plain)).dictionary_encode()
+        cuts = pa.array([*range(0, len(words.dictionary), WORDS_AT_ONCE), len(words.dictionary)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words.dictionary), ",")
+        joined, _ = self.encode_each(pc.binary_join_element_wise(lines, "", ","))
+        commas = np.flatnonzero(joined == self.comma)
+        signs = pc.if_else(plain, pc.replace_substring_regex(pieces, "^[^,.]+", ""), pieces).dictionary_encode()
+        sign_ids, sign_sizes = self.encode_each(signs.dictionary, WORDS_AT_ONCE)
+        # Each word, then its comma, then all other pieces and signs, then nothing are ranges of ids.
+        sizes = np.ones(2 * len(commas), np.int64)
+        sizes[::2] = np.diff(commas, prepend=-1) - 1
+        ranges = np.full((len(pieces), 2), len(sizes) + len(sign_sizes))
+        ranges[plain.to_numpy(zero_copy_only=False), 0] = 2 * words.indices.to_numpy()
+        ranges[:, 1] = len(sizes) + signs.indices.to_numpy()
+        sizes = np.concatenate([sizes, sign_sizes, [0]])
+        return copy_ranges(np.concatenate([joined, sign_ids]), sizes, ranges.ravel()), sizes[ranges].sum(axis=1)
+
+    def learn(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of different pieces stands among those known, to which new ones are added."""
+        found = pc.index_in(pieces, self.pieces)
+        if self.pieces.nbytes > KEPT_BYTES:
+            kept = found.drop_null()
+            self.ids = copy_ranges(self.ids, self.sizes, kept.to_numpy())
+            self.sizes, self.pieces = self.sizes[kept.to_numpy()], self.pieces.take(kept)
+            found = pc.index_in(pieces, self.pieces)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        place = found.fill_null(0).to_numpy().astype(np.int64)
+        place[new] = len(self.pieces) + np.arange(new.sum())
+        added = pieces.filter(found.is_null())
+        ids, sizes = self.encode_pieces(added)
+        self.pieces = pa.concat_arrays([self.pieces, added])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return place
 
     def encode_run(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = pc.ascii_split_whitespace(texts)
         pieces = split.flatten().dictionary_encode()
-        written = pieces.dictionary.to_pylist()
-        # Commas and full stops are words of their own after letters. But a lower-case word may end
-        # in a mark that joins the sign after it, and Python writes a capital sigma differently at
-        # the end of a word. Such words are encoded as they are written.
-        bare = [w.rstrip(",.") for w in written]
-        low = [b.lower() if b.isalpha() and "Σ" not in b else "" for b in bare]
-        plain = np.array([w[-1:].isalpha() for w in low])
-        number = {w: i for i, w in enumerate({w for w, p in zip(low, plain, strict=True) if p})}
-        letters = list(number)
-        joined, _ = self.encode_each([",".join(letters[i:i + WORDS_AT_ONCE]) + "," for i in range(0, len(letters), WORDS_AT_ONCE)])
-        commas = np.flatnonzero(joined == self.comma)
-        # Each word, then its comma, then all other pieces are ranges of ids.
-        sizes = np.ones(2 * len(commas), np.int64)
-        sizes[::2] = np.diff(commas, prepend=-1) - 1
-        others = ["", *{w if not p else w[len(b):] for w, b, p in zip(written, bare, plain, strict=True)}]
-        place = {w: len(sizes) + i for i, w in enumerate(others)}
-        other_ids, other_sizes = self.encode_each(others)
-        ids, sizes = np.concatenate([joined, other_ids]), np.concatenate([sizes, other_sizes])
-        ranges = np.empty((len(written), 2), np.int64)
-        ranges[plain, 0] = [2 * number[w] for w, p in zip(low, plain, strict=True) if p]
-        ranges[~plain, 0] = place[""]
-        ranges[:, 1] = [place[w[len(b):] if p else w] for w, b, p in zip(written, bare, plain, strict=True)]
-        word, per_word, offsets = pieces.indices.to_numpy(), sizes[ranges].sum(axis=1), np.cumsum(sizes) - sizes
         ends = np.cumsum(split.value_lengths().to_numpy())
+        del split
+        place = self.learn(pieces.dictionary)
+        ids, sizes, offsets = self.ids, self.sizes, np.cumsum(self.sizes) - self.sizes
+        word = pieces.indices.to_numpy()
         # Copying takes several times the room of the ids, so it goes by a few texts at a time.
         done = at = 0
         while at < len(ends):
             to = max(at + 1, int(np.searchsorted(ends, done + PIECES_AT_ONCE, "right")))
-            part = word[done:ends[to - 1]]
-            encoded = copy_ranges(ids, sizes, ranges[part].ravel(), offsets)
-            per_text = np.add.reduceat(per_word[part], np.concatenate([[done], ends[at:to - 1]]) - done)
+            part = place[word[done:ends[to - 1]]]
+            encoded = copy_ranges(ids, sizes, part, offsets)
+            per_text = np.add.reduceat(sizes[part], np.concatenate([[done], ends[at:to - 1]]) - done)
             for end, n in zip(np.cumsum(per_text).tolist(), per_text.tolist(), strict=True):
                 yield encoded[end - n:end].tobytes()
             done, at = int(ends[to - 1]), to
