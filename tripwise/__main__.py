@@ -17,10 +17,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tripwise import jobs
-from tripwise.plans import business, distance, loading, models, network, operations, quality, temporal, zones
+from tripwise.plans import (breaks, business, comparison, distance, fleet, loading, models, network, operations, quality,
+                            temporal, zones)
 from tripwise.streaming import jobs as streams
 
-_PLAN_MODULES = (distance, temporal, zones, business, quality, loading, network, models, operations, streams)
+_PLAN_MODULES = (distance, temporal, zones, business, quality, loading, network, models, operations, comparison, fleet,
+                 breaks, streams)
 
 
 def describe(name: str, fn) -> str:
