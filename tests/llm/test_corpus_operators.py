@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -90,6 +91,17 @@ def test_bpe_equals_the_library(odd, none):
     assert bpe.encode_and_decode(none, bpe.tokenizer_path()).count() == 0
 
 
+def test_loaded_vocabulary_stays_small():
+    file = bpe.TokenizerFile(bpe.tokenizer_path())
+    tracemalloc.start()
+    try:
+        assert len(file.vocabulary.ids) > 49_000
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 40e6      # every worker holds one
+
+
 def test_token_files_round_trip(spark, odd, none, out_dir):
     path = bpe.tokenizer_path(token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)

@@ -41,7 +41,8 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-RUN_BYTES = 4_000_000       # texts are encoded in runs of about this size
+RUN_BYTES = 4_000_000       # texts are taken in runs of about this size unless told otherwise
+ENCODED_BYTES = 1_000_000   # texts encoded at once; their words and ids take up to 30 times as much memory
 CACHED = 150_000            # words and token pairs remembered by a worker
 
 
@@ -73,14 +74,12 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in stated["added_tokens"]}
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.merge_rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}    # what each token is merged from, and when
         for rank, merge in enumerate(model["merges"]):
             left, right = (as_bytes(x) for x in (merge.split(" ") if isinstance(merge, str) else merge))
             pair = self.ids[left], self.ids[right]
             self.merge_rank[pair] = rank
-            parts.setdefault(self.ids[left + right], (*pair, rank))
-        self.right_edge = {i: self._edge(i, parts, 1) for i in self.ids.values()}
-        self.left_edge = {i: self._edge(i, parts, 0) for i in self.ids.values()}
+            self.parts.setdefault(self.ids[left + right], (*pair, rank))
         self.length = {i: len(t) for t, i in self.ids.items()}
         self.longest = max(self.length.values())
         self.automaton = ahocorasick.Automaton()
@@ -99,14 +98,16 @@ class Vocabulary:
         self.sizes = np.array([len(t) for t in ordered])
         self.offsets = np.cumsum(self.sizes) - self.sizes
 
-    @staticmethod
-    def _edge(token: int, parts: dict, side: int) -> list[tuple[int, float]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that lie at one edge while ``token`` is built, each with the
-        rank of the merge that takes it up (infinity for the token itself)."""
-        edge, taken = [(token, float("inf"))], parts.get(token)
+        rank of the merge that takes it up (infinity for the token itself).
+
+        Edges of all tokens would take more memory than the rest of the vocabulary.
+        """
+        edge, taken = [(token, float("inf"))], self.parts.get(token)
         while taken:
             edge.append((taken[side], taken[2]))
-            taken = parts.get(taken[side])
+            taken = self.parts.get(taken[side])
         return edge
 
     def fits(self, left: int, right: int) -> bool:
@@ -115,9 +116,10 @@ class Vocabulary:
         if known is None:
             # A merge across the boundary happens if it comes before both sides are
             # taken up by others; among equal merges the leftmost comes first.
+            left_edge = self._edge(right, 0)
             known = not any(
                 (rank := self.merge_rank.get((a, b))) is not None and rank < a_until and rank <= b_until
-                for a, a_until in self.right_edge[left] for b, b_until in self.left_edge[right])
+                for a, a_until in self._edge(left, 1) for b, b_until in left_edge)
             if len(self.compatible) >= CACHED:
                 self.compatible.clear()
             self.compatible[left, right] = known
@@ -282,7 +284,7 @@ def encode_texts(documents: DataFrame, path: str, keep: Sequence[str] = ("doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vocabulary, at = shared.value.vocabulary, 0
-            for run in runs(batch.column(len(keep)).fill_null("")):
+            for run in runs(batch.column(len(keep)).fill_null(""), ENCODED_BYTES):
                 ids = vocabulary.encode_run(run)
                 decoded = pa.array([vocabulary.decode(x) for x in ids], pa.string())
                 kept = batch.slice(at, len(run)).columns[:len(keep)]
