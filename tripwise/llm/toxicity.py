@@ -254,6 +254,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
               .select("toxic", F.coalesce("text", F.lit("")).alias("text"))
               .mapInArrow(words, "toxic int, words array<string>").toArrow())
     learn_markers(model, sample)
+    # Arrow keeps the memory of freed tables, here most of what Python holds on the driver.
+    del sample
+    pa.default_memory_pool().release_unused()
     return model
 
 
