@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.operators.duplicates import count_copies, expand_counts
+from tripwise.operators.duplicates import count_copies, count_rare_copies, expand_counts
 from tripwise.operators.histogram import equal_width_histogram
 from tripwise.operators.pagerank import pagerank
 from tripwise.operators.quantiles import bracket_column, refine_quantile
@@ -104,6 +104,24 @@ def test_copies_round_trip(spark):
     assert sorted((r.k for r in back.collect())) == sorted(r[0] for r in rows)
 
 
+def test_rare_copies_are_counted_like_all_copies(spark):
+    nan = float("nan")
+    rows = [("x", 1.0, 1), ("x", 1.0, 1), ("x", 1.0, 2), ("n", nan, 1), ("n", nan, 1), ("z", 0.0, 1), ("z", -0.0, 1),
+            ("single", -0.0, 1), (None, None, 1), (None, None, 1), (None, None, None), (None, 1.0, None)]
+    df = spark.createDataFrame(rows, "k string, v double, n int").repartition(3)
+    for some in (df, df.limit(0)):
+        want, got = (count(some, ["k", "v", "n"]) for count in (count_copies, count_rare_copies))
+        assert got.schema == want.schema
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_rows_without_copies_are_not_grouped(spark):
+    counted = count_rare_copies(spark.range(5000).selectExpr("id AS k", "'text' AS v"), ["k", "v"])
+    assert len(counted.collect()) == 5000
+    final = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Aggregate" not in final and "Exchange" not in final
+
+
 def test_top_k_per_group_is_total_order(spark):
     df = spark.createDataFrame([("a", 3, "x"), ("a", 3, "w"), ("a", 1, "z"), ("b", 1, "q")], "g string, n int, z string")
     got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("z")], 2).orderBy("g", "rank").collect()

stream_dedupe_trips: group only rows that may be repeated

Symptom: On 1 GB of trips, the tasks that read a batch spilled 9,225 MB of memory (1,355 MB on disk).
Evidence: Before the shuffle, rows are grouped by all columns. As hardly any row has a copy, each task held all its rows whole, up to 1,052 MB.
Fix: A first pass counts 64-bit row hashes. Only rows whose hash repeats are grouped by all columns; the rest pass straight through. Rows are then dealt by monthly file, in parts that Spark limits in size, as writing sorts them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 856 s, shuffle 2.87 -> 2.58 GB, spill 1.80 -> 0.00 GB, read 1.87 -> 3.27 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 3861 -> 3146 s, shuffle 17.26 -> 15.48 GB, spill 15.09 -> 0.00 GB, read 10.80 -> 19.58 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 939 -> 797 s, shuffle 2.85 -> 2.56 GB, spill 1.79 -> 0.00 GB, read 1.86 -> 3.27 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.operators.lookup import bounded_broadcast
+from tripwise.session import ensure_checkpoint_dir
+
+# Row hashes are 8 bytes each, so more of them than of lookup rows can be sent to every executor.
+BROADCAST_MAX_HASHES = 1_000_000
+
 
 def row_key(cols: list[str]) -> Column:
     """128 bits that tell rows apart by the values of ``cols``.
@@ -27,6 +33,27 @@ def count_copies(df: DataFrame, cols: list[str], count_col: str = "copies") -> D
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def count_rare_copies(df: DataFrame, cols: list[str], count_col: str = "copies") -> DataFrame:
+    """The result of ``count_copies``, for tables in which most rows occur once.
+
+    Grouping by all columns makes every task hold whole rows, although hardly any
+    combine. Here a first pass counts 64-bit hashes of the rows. A row whose hash
+    occurs once has no copy and passes straight through; only the others are grouped
+    by all columns, which also tells apart different rows with the same hash.
+
+    The first pass runs at once; ``df`` is read again for the result.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Grouping returns -0.0 as 0.0, so rows that are not grouped do too.
+    floats = {c for c, kind in df.dtypes if kind in ("float", "double")}
+    rows = df.select(*[(F.col(c) + F.lit(0).cast("float")).alias(c) if c in floats else F.col(c) for c in cols])
+    rows = rows.withColumn("_hash", F.xxhash64(*cols))
+    repeated = bounded_broadcast(
+        rows.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint(), BROADCAST_MAX_HASHES)
+    once = rows.join(repeated, "_hash", "left_anti").select(*cols, F.lit(1).cast("long").alias(count_col))
+    return once.unionByName(count_copies(rows.join(repeated, "_hash", "left_semi"), cols, count_col))
+
+
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with counts <= 0 vanish).
 

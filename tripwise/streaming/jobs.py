@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import slot_label
+from tripwise.operators.duplicates import count_rare_copies
 from tripwise.plans.quality import (
     DEDUPE_TRIPS_SQL,
     QUARANTINE_BAD_TRIPS_SQL,
@@ -132,15 +133,17 @@ def dedupe_stream(spark: SparkSession, root: str, out: str, max_files_per_trigge
     stored_schema = wide.schema.add("batch_id", "long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(columns)
+        fresh = count_rare_copies(batch, columns).select(*columns)
         if path_exists(spark, rows_path):
-            files = [r.source_file for r in fresh.select("source_file").distinct().collect()]
+            files = [r.source_file for r in batch.select("source_file").distinct().collect()]
             earlier = (spark.read.schema(stored_schema).parquet(rows_path)
                        .where(F.col("source_file").isin(files) & (F.col("batch_id") < batch_id))
                        .select(*columns))
             same = [fresh[c].eqNullSafe(earlier[c]) for c in columns]
             fresh = fresh.join(earlier, same, "left_anti")
-        (fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        # Writing sorts the rows of a task by file; Spark splits files that are too large for one task.
+        (fresh.hint("rebalance", F.col("_table"), F.col("source_file"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_table", "source_file", "batch_id")
          .parquet(rows_path))
 
