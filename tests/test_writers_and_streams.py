@@ -180,3 +180,14 @@ def test_files_of_one_month_land_together(spark, tiny, out_dir):
     assert land_monthly_files(sources, out_dir) == []
     assert land_monthly_files(sources, out_dir, [names[2]]) == [names[0], names[2]]
     assert sorted(r.source_file for r in read_store(spark, out_dir).collect()) == names
+
+
+def test_accepted_trips_lie_in_one_folder_per_table(spark, tiny, out_dir):
+    trip = {"source_file": "green_tripdata_2020-01.parquet", "lpep_pickup_datetime": ts("2020-01-05 10:00"), "DOLocationID": 7,
+            "lpep_dropoff_datetime": ts("2020-01-05 10:20"), "trip_distance": 2.0}
+    quarantine = jobs.quarantine_bad_trips(spark, tiny.build(green=[trip, trip, trip | {"trip_distance": None}]), out_dir)
+    assert sorted(r.reason for r in quarantine.collect()) == ["bad_distance", "repeat"]
+    accepted = spark.read.parquet(os.path.join(out_dir, "accepted"))
+    assert [(r.table, r.trip_distance) for r in accepted.collect()] == [("green_trips", 2.0)]
+    # Tables without accepted trips can be read too.
+    assert spark.read.parquet(os.path.join(out_dir, "accepted", "table=hvfhv_trips")).count() == 0

quarantine_bad_trips: hold no whole rows to find copies or to write by table

Symptom: On 1 GB of trips, tasks spilled 14,331 MB of memory (2,258 MB on disk).
Evidence: 5,087 MB came from grouping ride-hail rows by all columns, though hardly any row has a copy, and 9,244 MB from sorting accepted rows by table to write them into one folder per table.
Fix: Row hashes are counted first and only rows whose hash repeats are grouped. Accepted rows are written one table at a time, which needs no sort; a table without accepted trips now has an empty folder. The hash is compared in the join instead of kept as a column, as planning the later steps took all of the driver's memory otherwise. analysis_ready_trips reads the same checked rows and returns the same; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1019 -> 953 s, shuffle 2.17 -> 0.29 GB, spill 0.13 -> 0.00 GB, read 2.50 -> 4.34 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 4380 -> 3525 s, shuffle 11.51 -> 1.73 GB, spill 9.58 -> 0.00 GB, read 15.09 -> 25.94 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1041 -> 894 s, shuffle 2.17 -> 0.28 GB, spill 0.13 -> 0.00 GB, read 2.50 -> 4.32 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -20,7 +20,7 @@ from tripwise.sinks.store import land_all_trips, land_monthly_files, store_cover
 from tripwise.sinks.store import store_trip_facts as read_trip_facts
 from tripwise.sources import json_source
 from tripwise.sources.files import read_monthly_files
-from tripwise.sources.tables import GREEN, GREEN_LEGACY, TripSources, load_sources, table_path
+from tripwise.sources.tables import GREEN, GREEN_LEGACY, TRIP_TABLES, TripSources, load_sources, table_path
 from tripwise.sources.trips import CANONICAL_COLUMNS, trip_facts, years
 from tripwise.streaming import jobs as streams
 
@@ -318,7 +318,10 @@ def quarantine_bad_trips(spark: SparkSession, root: str, out: str | None = None)
     out = out or new_output_dir(spark, "quarantine")
     sources = load_sources(spark, root)
     accepted, quarantine = quality.split_quarantine(sources, _write_checked(spark, sources, out))
-    accepted.write.mode("errorifexists").partitionBy("table").parquet(f"{out}/accepted")
+    for table in TRIP_TABLES:
+        # To write several folders at once, each task would first have to sort all its rows by table.
+        rows = accepted.where(F.col("table") == table).drop("table")
+        rows.write.mode("errorifexists").parquet(f"{out}/accepted/table={table}")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 

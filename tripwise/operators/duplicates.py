@@ -47,11 +47,13 @@ def count_rare_copies(df: DataFrame, cols: list[str], count_col: str = "copies")
     # Grouping returns -0.0 as 0.0, so rows that are not grouped do too.
     floats = {c for c, kind in df.dtypes if kind in ("float", "double")}
     rows = df.select(*[(F.col(c) + F.lit(0).cast("float")).alias(c) if c in floats else F.col(c) for c in cols])
-    rows = rows.withColumn("_hash", F.xxhash64(*cols))
+    # Not kept as a column: Spark would restate what it equals for every later name of each column.
+    row_hash = F.xxhash64(*cols)
     repeated = bounded_broadcast(
-        rows.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint(), BROADCAST_MAX_HASHES)
-    once = rows.join(repeated, "_hash", "left_anti").select(*cols, F.lit(1).cast("long").alias(count_col))
-    return once.unionByName(count_copies(rows.join(repeated, "_hash", "left_semi"), cols, count_col))
+        rows.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash").checkpoint(), BROADCAST_MAX_HASHES)
+    may_repeat = row_hash == F.col("_hash")
+    once = rows.join(repeated, may_repeat, "left_anti").select(*cols, F.lit(1).cast("long").alias(count_col))
+    return once.unionByName(count_copies(rows.join(repeated, may_repeat, "left_semi"), cols, count_col))
 
 
 def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:

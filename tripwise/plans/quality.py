@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions import is_clean_km, km, month_start
-from tripwise.operators.duplicates import count_copies, expand_counts
+from tripwise.operators.duplicates import count_copies, count_rare_copies, expand_counts
 from tripwise.operators.lookup import bounded_broadcast
 from tripwise.sources.tables import GREEN, GREEN_LEGACY, HVFHV, TRIP_TABLES, TripSources, source_columns
 from tripwise.sources.trips import CANONICAL_COLUMNS, TRIP_FACTS_SQL, align_to, green_facts, hvfhv_facts
@@ -96,14 +96,16 @@ def distinct_facts(sources: TripSources, keep_source_columns: bool = False) -> D
     (NULL equals NULL, NaN equals NaN); rows of different tables are never
     merged, even when their facts are equal. ``table`` names the source table.
     With ``keep_source_columns`` every street-hail and ride-hail source
-    column rides along (street-hail ones in the current layout).
+    column rides along (street-hail ones in the current layout), and only rows
+    that may have copies are grouped, so tasks need not hold all rows whole.
     """
     frames = []
+    count = count_rare_copies if keep_source_columns else count_copies
     green_schema = sources.green.select(*source_columns(sources.green)).schema
     hvfhv_cols = tuple(source_columns(sources.hvfhv))
     for name in (GREEN, GREEN_LEGACY, HVFHV):
         df = sources.trip_table(name)
-        distinct = count_copies(df, source_columns(df))
+        distinct = count(df, source_columns(df))
         if TRIP_TABLES[name] == "green":
             distinct = align_to(distinct, green_schema, keep=("copies",))
             keep = ("copies", *green_schema.fieldNames()) if keep_source_columns else ("copies",)
